@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercato.shipping import ship_with_tasks
+
 
 @F.pandas_udf(T.StringType())
 def normal_email(s: pd.Series) -> pd.Series:
@@ -67,3 +69,6 @@ def duplicate_clusters(clientes: DataFrame) -> DataFrame:
         labels.join(sizes.where(F.col("tamano") > 1), "grupo")
         .select("cliente_id", "grupo", "tamano")
     )
+
+
+ship_with_tasks(__name__)
