@@ -289,3 +289,51 @@ def inferred_workbook_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     audit = spark.createDataFrame([(t, n, e, completa) for t, n, e in results],
                                   "tabla string, filas bigint, estado string, completa boolean")
     return publish(audit, "auditoria_inferida")
+
+
+# ---------------------------------------------------------------- file sales
+
+def file_sales(spark: SparkSession, tables_dir: str, with_position: bool = False) -> DataFrame:
+    """One-shot load of the sale rows of the current files (ventas sheets and CSV lines).
+
+    Rejected rows are left out; fecha is reduced to its date.  This is the
+    result the streaming load reaches once every file has been seen.
+    """
+    from mercato.sources.sales_files import sale_rows
+
+    archivos = _archivos(spark, tables_dir)
+    triaged = FS.triage(archivos)
+    rows = sale_rows(FS.current_files(archivos, triaged, "xlsx"),
+                     FS.current_files(archivos, triaged, "csv")).where("ok")
+    extra = ["archivo_id", "fila"] if with_position else []
+    return rows.join(archivos.select("archivo_id", "ruta"), "archivo_id").select(
+        "ruta", *[c if c != "fecha" else F.to_date("fecha").alias("fecha") for c in VENTAS.columns],
+        *extra)
+
+
+def sales_upsert_from_files(spark: SparkSession, tables_dir: str, table: str = "ventas_fusion",
+                            incoming: DataFrame | None = None) -> DataFrame:
+    """Merge the current files' sales into the stored sales by sale id.
+
+    Incoming rows without id get new ones after the largest id of both sides,
+    in order of path, then sheet row or line.  If two incoming rows then share
+    an id the merge is rejected and the stored table stays; otherwise stored
+    rows with an incoming id are replaced (all copies) by the incoming rows.
+    """
+    from mercato.operators import load, serial
+
+    stored = read_table(spark, tables_dir, "ventas").select(*VENTAS.columns)
+    rows = incoming if incoming is not None else file_sales(spark, tables_dir, with_position=True)
+    rows = rows.withColumn("fecha", F.col("fecha").cast("timestamp_ntz"))
+    top = F.greatest(
+        F.coalesce(stored.select(F.max("venta_id")).scalar(), F.lit(0).cast("bigint")),
+        F.coalesce(rows.select(F.max("venta_id")).scalar(), F.lit(0).cast("bigint")))
+    numbered = serial.assign_serial_ids(
+        rows.select("ruta", "fila", *VENTAS.columns), "venta_id",
+        [F.col("ruta").asc_nulls_first(), F.col("fila").asc_nulls_first()], start_after=top,
+    ).select(*VENTAS.columns).checkpoint()
+    problems = load.key_problems(numbered, "venta_id")
+    publish(problems, f"{table}_rechazos")
+    if not problems.isEmpty():
+        return publish(stored, table)
+    return publish(load.upsert(stored, numbered, "venta_id"), table)

@@ -71,7 +71,21 @@ def triage(files: DataFrame) -> DataFrame:
     workbook), 'ilegible' (.xlsx that does not), else 'otro'.
     """
     meta = files.select("archivo_id", "ruta", "modificado").join(inspect(files), "archivo_id")
-    meta = meta.checkpoint()
+    return triage_meta(meta.checkpoint())
+
+
+def classify(name: Column, error: Column) -> Column:
+    return (
+        F.when(name.startswith(LOCK_PREFIX), "bloqueo")
+        .when(name.endswith(".csv"), "csv")
+        .when(name.endswith(".xlsx") & error.isNull(), "xlsx")
+        .when(name.endswith(".xlsx"), "ilegible")
+        .otherwise("otro")
+    )
+
+
+def triage_meta(meta: DataFrame) -> DataFrame:
+    """Triage from per-file metadata (archivo_id, ruta, modificado, firma, hojas, error)."""
     order = F.struct("modificado", "archivo_id")
     first_copy = meta.groupBy("firma").agg(F.min(order)["archivo_id"].alias("primero"))
     latest = meta.groupBy("ruta").agg(F.max(order)["archivo_id"].alias("ultimo"))
@@ -81,16 +95,8 @@ def triage(files: DataFrame) -> DataFrame:
         m.where(is_latest).groupBy("firma")
         .agg(F.min(F.struct("modificado", "archivo_id"))["archivo_id"].alias("primero_vigente"))
     )
-    name = file_name()
-    clase = (
-        F.when(name.startswith(LOCK_PREFIX), "bloqueo")
-        .when(name.endswith(".csv"), "csv")
-        .when(name.endswith(".xlsx") & F.col("error").isNull(), "xlsx")
-        .when(name.endswith(".xlsx"), "ilegible")
-        .otherwise("otro")
-    )
     return m.join(latest_first, "firma", "left").select(
-        "archivo_id", "ruta", "modificado", clase.alias("clase"),
+        "archivo_id", "ruta", "modificado", classify(file_name(), F.col("error")).alias("clase"),
         (is_latest & (F.col("archivo_id") == F.col("primero_vigente"))).alias("vigente"),
         F.when(F.col("primero") != F.col("archivo_id"), F.col("primero")).alias("copia_de"),
         "firma", "hojas", "error",
