@@ -42,15 +42,15 @@ def date_range_filter(ventas: DataFrame, start, end) -> DataFrame:
 
 
 def detected_bounds(ventas: DataFrame) -> tuple[Column, Column]:
-    """The overall period as two scalar-subquery columns.
+    """The overall period as scalar-subquery columns.
 
-    Spark evaluates each subquery once and inlines the value, so attaching
-    the period to every row needs neither a join nor a collect.
+    One subquery computes both bounds in a single scan; Spark evaluates it
+    once and inlines the value, so attaching the period to every row needs
+    neither a join nor a collect.
     """
     d = sale_date()
-    lo = ventas.select(F.min(d)).scalar()
-    hi = ventas.select(F.max(d)).scalar()
-    return lo, hi
+    bounds = ventas.select(F.struct(F.min(d).alias("lo"), F.max(d).alias("hi"))).scalar()
+    return bounds["lo"], bounds["hi"]
 
 
 def _ntz(value: dt.datetime) -> Column:
