@@ -50,7 +50,8 @@ def tokenize(files: DataFrame) -> DataFrame:
                     if header is None:
                         header = fields
                         continue
-                    if not fields or all(f == "" for f in fields):
+                    if not fields:
+                        # Only a truly empty line is skipped; ';;' is a line of NULLs.
                         continue
                     named = [{"columna": header[i], "tipo": "s", "valor": f}
                              for i, f in enumerate(fields) if i < len(header) and f != ""]

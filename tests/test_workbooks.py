@@ -45,7 +45,7 @@ def folder(spark, scratch_dir):
                    [("n", 5), ("d", 43465), ("n", 9)]],
         "clientes": [CLIENTES_HDR], "productos": [PRODUCTOS_HDR],
     }, date1904=True)
-    csv = "﻿venta_id;fecha;monto_total\r\n5;01/02/2023;1250,50\r\n6;2023-02-30;\"1.250\"\r\n\r\n".encode()
+    csv = "\ufeffventa_id;fecha;monto_total\r\n5;01/02/2023;1250,50\r\n6;2023-02-30;\"1.250\"\r\n;;\r\n\r\n".encode()
     return _folder(spark, scratch_dir, [
         (1, "entrada/s1/2023/02/a.xlsx", 1, good),
         (2, "entrada/s1/2023/02/b.xlsx", 2, b1904),
@@ -103,7 +103,8 @@ def test_schema_inference(spark, folder):
 
 def test_csv_scan(spark, folder):
     got = {r.linea: r for r in P.csv_scan(spark, folder).collect()}
-    assert set(got) == {2, 3}
+    assert set(got) == {2, 3, 4}
+    assert got[4].valido and got[4].venta_id is None and got[4].monto_total is None
     assert got[2].valido and got[2].monto_total == decimal.Decimal("1250.50")
     assert got[2].fecha == dt.datetime(2023, 2, 1)
     assert not got[3].valido and got[3].fecha is None and got[3].monto_total is None
