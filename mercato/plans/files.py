@@ -189,15 +189,15 @@ def load_workbooks(spark: SparkSession, workbooks: DataFrame, seeds: dict[str, D
     """
     names = names or {t: t for t in LOAD_ORDER}
     rows = xlsx.sheet_rows(workbooks, list(LOAD_ORDER)).checkpoint()
-    typed = _typed_all(rows)
     audit_rows, tables = [], {}
     for table in LOAD_ORDER:
-        t = typed[table]
+        # Typed once; the rejected and loadable rows are both read from it.
+        t = typed_sheet(rows, table).checkpoint()
         rejected = t.where((F.size("malos") > 0) | (F.size("largos") > 0)).select(
             "archivo_id", F.lit(table).alias("hoja"), "fila",
             F.concat(F.transform("malos", lambda m: F.concat(F.lit("no_convierte:"), m)),
                      F.transform("largos", lambda m: F.concat(F.lit("muy_largo:"), m))).alias("motivos"))
-        publish(rejected, f"{names[table]}_rechazadas")
+        n_rejected = publish(rejected, f"{names[table]}_rechazadas").count()
         final = _final_rows(table, t).checkpoint()
         n = final.count()
         if n > 0:
@@ -209,7 +209,7 @@ def load_workbooks(spark: SparkSession, workbooks: DataFrame, seeds: dict[str, D
             else:
                 tables[table] = publish(seeds[table], names[table])
             estado = "omitida"
-        audit_rows.append((table, n if n > 0 else 0, rejected.count(), estado))
+        audit_rows.append((table, n, n_rejected, estado))
     completa = all(r[3] == "cargada" for r in audit_rows)
     audit = spark.createDataFrame(
         [(t, f, r, e, completa) for t, f, r, e in audit_rows],

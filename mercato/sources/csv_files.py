@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.sources.cells import cell
-from mercato.sources.xlsx import CELL, _arrow_schema
+from mercato.sources.xlsx import CELL, _arrow_schema, spread_files
 from mercato.shipping import ship_with_tasks
 
 LINES_SCHEMA = T.StructType([
@@ -58,7 +58,7 @@ def tokenize(files: DataFrame) -> DataFrame:
                     out.append({"archivo_id": aid, "linea": line, "separador": sep, "celdas": named})
             yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
-    return files.select("archivo_id", "contenido").mapInArrow(run, LINES_SCHEMA)
+    return spread_files(files.select("archivo_id", "contenido")).mapInArrow(run, LINES_SCHEMA)
 
 
 def _whole(s: Column, dtype: str) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.sources.xlsx import _arrow_schema, _open
+from mercato.sources.xlsx import _arrow_schema, _open, spread_files
 from mercato.shipping import ship_with_tasks
 
 INSPECT_SCHEMA = T.StructType([
@@ -61,7 +61,7 @@ def inspect(files: DataFrame) -> DataFrame:
                             "hojas": wb.sheet_names if wb else None, "error": err})
             yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
-    return files.select("archivo_id", "contenido").mapInArrow(run, INSPECT_SCHEMA)
+    return spread_files(files.select("archivo_id", "contenido")).mapInArrow(run, INSPECT_SCHEMA)
 
 
 def triage(files: DataFrame) -> DataFrame:

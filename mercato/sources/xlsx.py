@@ -244,6 +244,19 @@ def _open(content: bytes) -> tuple[Workbook | None, str | None]:
         return None, f"{type(exc).__name__}: {exc}"
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Give decoding at least one task per core.
+
+    Decoding is CPU-bound (XML parsing), so a file table stored in few row
+    groups would leave cores idle; it is then redistributed round-robin.
+    Tables already split into enough partitions are left alone.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
+
+
 def audit_workbooks(files: DataFrame) -> DataFrame:
     """(archivo_id, hojas, error): sheet names in workbook order, or why the file does not open."""
     arrow_schema = _arrow_schema(AUDIT_SCHEMA)
@@ -258,7 +271,7 @@ def audit_workbooks(files: DataFrame) -> DataFrame:
                 out.append({"archivo_id": aid, "hojas": wb.sheet_names if wb else None, "error": err})
             yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
-    return files.select("archivo_id", "contenido").mapInArrow(run, AUDIT_SCHEMA)
+    return spread_files(files.select("archivo_id", "contenido")).mapInArrow(run, AUDIT_SCHEMA)
 
 
 def sheet_rows(files: DataFrame, sheets: list[str]) -> DataFrame:
@@ -308,7 +321,7 @@ def sheet_rows(files: DataFrame, sheets: list[str]) -> DataFrame:
             if out:
                 yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
-    return files.select("archivo_id", "contenido").mapInArrow(run, ROWS_SCHEMA)
+    return spread_files(files.select("archivo_id", "contenido")).mapInArrow(run, ROWS_SCHEMA)
 
 
 def sheet_headers(files: DataFrame, sheets: list[str]) -> DataFrame:
@@ -346,7 +359,7 @@ def sheet_headers(files: DataFrame, sheets: list[str]) -> DataFrame:
                         continue
             yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
-    return files.select("archivo_id", "contenido").mapInArrow(run, schema)
+    return spread_files(files.select("archivo_id", "contenido")).mapInArrow(run, schema)
 
 
 ship_with_tasks(__name__)
