@@ -337,3 +337,30 @@ def sales_upsert_from_files(spark: SparkSession, tables_dir: str, table: str = "
     if not problems.isEmpty():
         return publish(stored, table)
     return publish(load.upsert(stored, numbered, "venta_id"), table)
+
+
+BRANCH_PATH = r"([^/]+)/([0-9]{4})/([0-9]{2})/[^/]*$"
+
+
+def branch_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales per branch and month of sale date, from the current incoming files.
+
+    The branch is the folder above the file's year/month folders.  Per
+    (sucursal, mes): sale rows, stored amount (NULLs ignored, 0.00 if none),
+    the files they came from, and how many rows arrived in a file for a
+    later month (late rows).
+    """
+    rows = file_sales(spark, tables_dir, with_position=True).where(F.col("fecha").isNotNull())
+    branch = F.regexp_extract("ruta", BRANCH_PATH, 1)
+    file_month = F.make_date(F.regexp_extract("ruta", BRANCH_PATH, 2).cast("int"),
+                             F.regexp_extract("ruta", BRANCH_PATH, 3).cast("int"), F.lit(1))
+    mes = F.trunc("fecha", "month")
+    keyed = rows.select(
+        F.when(branch != "", branch).alias("sucursal"), mes.alias("mes"), "monto_total", "archivo_id",
+        F.when(branch != "", mes < file_month).otherwise(False).alias("tardia"))
+    return keyed.groupBy("sucursal", "mes").agg(
+        F.count(F.lit(1)).alias("filas"),
+        F.coalesce(F.sum("monto_total"), F.lit(0)).cast("decimal(22,2)").alias("monto"),
+        F.count_distinct("archivo_id").alias("archivos"),
+        F.count_if("tardia").alias("filas_tardias"),
+    )

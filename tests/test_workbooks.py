@@ -121,3 +121,24 @@ def test_load_audit(spark, folder):
 def test_late_rows(spark, folder):
     got = {(r.archivo_id, r.fila): r.atraso for r in P.late_file_rows(spark, folder).collect()}
     assert got == {(1, 2): 1, (1, 3): 1, (2, 2): 1, (6, 2): 1}
+
+
+def test_branch_monthly_sales_matches_row_by_row_count(spark, sf001):
+    import collections
+    import re
+
+    got = {(r.sucursal, r.mes): (r.filas, r.monto, r.archivos, r.filas_tardias)
+           for r in P.branch_monthly_sales(spark, sf001).collect()}
+    want = collections.defaultdict(lambda: [0, decimal.Decimal("0.00"), set(), 0])
+    for r in P.file_sales(spark, sf001, with_position=True).collect():
+        if r.fecha is None:
+            continue
+        m = re.search(r"([^/]+)/([0-9]{4})/([0-9]{2})/[^/]*$", r.ruta)
+        key = (m.group(1) if m else None, r.fecha.replace(day=1))
+        acc = want[key]
+        acc[0] += 1
+        acc[1] += r.monto_total or 0
+        acc[2].add(r.archivo_id)
+        acc[3] += int(bool(m) and r.fecha < dt.date(int(m.group(2)), int(m.group(3)), 1))
+    assert got == {k: (v[0], v[1], len(v[2]), v[3]) for k, v in want.items()}
+    assert len(got) > 0
