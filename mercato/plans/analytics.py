@@ -521,8 +521,10 @@ SELECT {_NL} || 'REPORTE DE VENTAS - RESUMEN' || {_NL} || repeat('=', 26) || {_N
     || 'PERÍODO ANALIZADO: ' || strftime(fecha_min, '%d/%m/%Y') || ' al ' || strftime(fecha_max, '%d/%m/%Y') || {_NL}
     || {_NL} || 'MÉTRICAS PRINCIPALES' || {_NL} || repeat('-', 20) || {_NL}
     || '* TOTAL FACTURADO: ' || {money_text_sql('total')} || {_NL}
-    || '* PRODUCTO DESTACADO: ' || coalesce(producto_top, 'N/D') || ' (' || {money_text_sql('monto_producto')} || ')' || {_NL}
-    || '* CLIENTE DESTACADO: ' || coalesce(cliente_top, 'N/D') || ' (' || {money_text_sql('monto_cliente')} || ')' || {_NL}
+    || '* PRODUCTO DESTACADO: ' || coalesce(producto_top, 'N/D') || ' ('
+    || coalesce({money_text_sql('monto_producto')}, 'N/D') || ')' || {_NL}
+    || '* CLIENTE DESTACADO: ' || coalesce(cliente_top, 'N/D') || ' ('
+    || coalesce({money_text_sql('monto_cliente')}, 'N/D') || ')' || {_NL}
     || {_NL} || 'TOTAL VENTAS ANALIZADAS: ' || CAST(registros AS VARCHAR) || {_NL}
     || {_NL} || 'Se adjunta el reporte detallado en formato Excel.' || {_NL} AS body
 FROM m

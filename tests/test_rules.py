@@ -166,3 +166,10 @@ def test_metrics_do_not_depend_on_partitioning(spark, scratch_dir, parts):
     assert A.sales_metrics(spark, spread).collect() == A.sales_metrics(spark, base).collect()
     m = one(A.sales_metrics(spark, spread))
     assert (m.total, m.producto_top, m.cliente_top) == (D("1865000.50"), "Monitor", "Ana Gómez")
+
+
+def test_summary_without_names_prints_placeholder(spark, scratch_dir):
+    prods = [(p, None, pr, c) for p, n, pr, c in PRODUCTOS]
+    body = one(A.summary_text(spark, store(spark, scratch_dir, productos=prods))).body
+    assert "* PRODUCTO DESTACADO: N/D (N/D)\n" in body
+    assert "* CLIENTE DESTACADO: Ana Gómez (Gs. 945,000)\n" in body
