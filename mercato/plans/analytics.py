@@ -211,7 +211,7 @@ COMPACT_ORDER = ("fecha", "cliente", "producto", "monto_total")
 DETAILED_ORDER = ("fecha", "venta_id", "cliente", "producto", "cantidad", "monto_total")
 
 
-def _report_order(cols: tuple[str, ...]) -> list:
+def report_order(cols: tuple[str, ...]) -> list:
     return [F.col(cols[0]).desc()] + [F.col(c).asc_nulls_first() for c in cols[1:]]
 
 
@@ -222,7 +222,7 @@ def sales_report_compact_rows(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def sales_report_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact report rows (fecha, cliente, producto, monto_total), newest first."""
-    return sales_report_compact_rows(spark, tables_dir).orderBy(*_report_order(COMPACT_ORDER))
+    return sales_report_compact_rows(spark, tables_dir).orderBy(*report_order(COMPACT_ORDER))
 
 
 SALES_REPORT_DETAILED_SQL = f"""
@@ -240,13 +240,13 @@ def sales_report_detailed_rows(spark: SparkSession, tables_dir: str) -> DataFram
 
 def sales_report_detailed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detailed report rows (id, date, customer, product, quantity, amount), newest first."""
-    return sales_report_detailed_rows(spark, tables_dir).orderBy(*_report_order(DETAILED_ORDER))
+    return sales_report_detailed_rows(spark, tables_dir).orderBy(*report_order(DETAILED_ORDER))
 
 
 def sort_sales_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detailed report rows with their position 1..n, newest first."""
     rows = sales_report_detailed_rows(spark, tables_dir)
-    ranked = with_positions(rows, _report_order(DETAILED_ORDER))
+    ranked = with_positions(rows, report_order(DETAILED_ORDER))
     return ranked.select("pos", "venta_id", "fecha", "cliente", "producto", "cantidad", "monto_total")
 
 
@@ -346,6 +346,11 @@ PERIOD_SALES_METRICS_SQL = _metrics_sql(
     bounds="(SELECT DATE '2024-01-01' AS lo, DATE '2024-12-31' AS hi)")
 
 
+METRICS_DDL = ("fecha_min date, fecha_max date, registros bigint, total decimal(22,2), "
+               "producto_top string, monto_producto decimal(22,2), cliente_top string, "
+               "monto_cliente decimal(22,2)")
+
+
 def sales_metrics_frame(ventas: DataFrame, clientes: DataFrame, productos: DataFrame) -> DataFrame:
     """The report's headline row over given tables; no row when nothing joins."""
     lo, hi = period.detected_bounds(ventas)

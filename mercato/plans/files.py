@@ -11,10 +11,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mercato.schema import CONTRACTS, LOAD_ORDER, VENTAS
-from mercato.session import output_root
 from mercato.sinks.tables import append_rows, publish
 from mercato.sources import cells as C
 from mercato.sources import csv_files, files as FS, xlsx
