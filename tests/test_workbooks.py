@@ -142,3 +142,19 @@ def test_branch_monthly_sales_matches_row_by_row_count(spark, sf001):
         acc[3] += int(bool(m) and r.fecha < dt.date(int(m.group(2)), int(m.group(3)), 1))
     assert got == {k: (v[0], v[1], len(v[2]), v[3]) for k, v in want.items()}
     assert len(got) > 0
+
+
+def test_partial_load_stops_the_whole_job(spark, scratch_dir):
+    from mercato.plans import reports as R
+    from tests.test_rules import store
+
+    folder = store(spark, scratch_dir)
+    book = workbook({
+        "clientes": [CLIENTES_HDR, [("n", 7), ("s", "Ana"), None, None]],
+        "productos": [PRODUCTOS_HDR],  # header only: nothing to load
+        "ventas": [VENTAS_HDR, [("n", 1), ("n", 7), ("n", 10), ("d", 44927), ("n", 2), ("n", 5)]],
+    })
+    _folder(spark, folder, [(1, "entrada/s1/2023/01/a.xlsx", 1, book)])
+    got = R.workbooks_to_report(spark, folder, folder=os.path.join(scratch_dir, "out"), table="outbox_parcial")
+    assert got.collect() == [] and "completa" in got.columns
+    assert not spark.catalog.tableExists("outbox_parcial")
