@@ -22,7 +22,7 @@ REQUIRED_SHEETS = LOAD_ORDER
 
 
 def _archivos(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "archivos")
+    return FS.spread_files(read_table(spark, tables_dir, "archivos"))
 
 
 def file_triage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.sources.xlsx import _arrow_schema, _open, spread_files
+from mercato.sources.xlsx import _arrow_schema, _open
 from mercato.shipping import ship_with_tasks
 
 INSPECT_SCHEMA = T.StructType([
@@ -46,6 +46,21 @@ def from_binary_files(df: DataFrame) -> DataFrame:
     )
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Give decoding at least one task per core.
+
+    Decoding is CPU-bound (XML parsing, hashing), so a file table stored in
+    fewer partitions than cores — one small Parquet row group, say — would
+    leave cores idle; it is then redistributed round-robin.  Call it on the
+    table as read (a scan), where counting partitions only plans the scan;
+    tables already split into enough partitions are returned unchanged.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
+
+
 def inspect(files: DataFrame) -> DataFrame:
     """(archivo_id, firma, hojas, error) for every file, in one pass over the content."""
     arrow_schema = _arrow_schema(INSPECT_SCHEMA)
@@ -61,7 +76,7 @@ def inspect(files: DataFrame) -> DataFrame:
                             "hojas": wb.sheet_names if wb else None, "error": err})
             yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
-    return spread_files(files.select("archivo_id", "contenido")).mapInArrow(run, INSPECT_SCHEMA)
+    return files.select("archivo_id", "contenido").mapInArrow(run, INSPECT_SCHEMA)
 
 
 def triage(files: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ QUARANTINE = "cuarentena"
 
 def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     """Register, decode and store one micro-batch of files (idempotent per batch id)."""
-    files = batch.select("archivo_id", "ruta", "modificado", "contenido").checkpoint()
+    files = FS.spread_files(batch.select("archivo_id", "ruta", "modificado", "contenido")).checkpoint()
     meta = files.select("archivo_id", "ruta", "modificado").join(FS.inspect(files), "archivo_id")
     meta = meta.withColumn("clase", FS.classify(FS.file_name(), F.col("error"))).checkpoint()
     _write(meta, state_dir, REGISTER, batch_id)
