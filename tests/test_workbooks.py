@@ -158,3 +158,31 @@ def test_partial_load_stops_the_whole_job(spark, scratch_dir):
     got = R.workbooks_to_report(spark, folder, folder=os.path.join(scratch_dir, "out"), table="outbox_parcial")
     assert got.collect() == [] and "completa" in got.columns
     assert not spark.catalog.tableExists("outbox_parcial")
+
+
+def test_whole_job_rerun_adds_nothing(spark, folder, scratch_dir):
+    from mercato.plans import reports as R
+    from tests.test_rules import store
+
+    store(spark, folder)
+    out = os.path.join(scratch_dir, "informes")
+    first = R.workbooks_to_report(spark, folder, folder=out, table="outbox_rerun").collect()
+    files = sorted(os.listdir(out))
+    second = R.workbooks_to_report(spark, folder, folder=out, table="outbox_rerun").collect()
+    assert first == second and len(first) == 1 and first[0].completa
+    assert sorted(os.listdir(out)) == files
+    assert spark.table("outbox_rerun").count() == 1
+    # Loaded from the current workbooks only (the copy, id 3, adds nothing); of the two
+    # loadable sales only one has a customer and product that join.
+    assert first[0].registros == 1 and first[0].total == decimal.Decimal("1250.50")
+
+
+def test_inferred_load_types(spark, folder):
+    audit = {r.tabla: (r.filas, r.estado) for r in P.inferred_workbook_load(spark, folder).collect()}
+    assert audit["ventas"] == (4, "cargada")
+    ventas = spark.table("ventas_inferidos")
+    types = dict(ventas.dtypes)
+    assert types["venta_id"] == "bigint" and types["cliente_id"] == "double"
+    assert types["fecha"] == "string" and types["monto_total"] == "string"
+    fechas = {r.fecha for r in ventas.collect()}
+    assert "2023-01-01 00:00:00" in fechas and "2023-01-01 12:00:00" in fechas and "15/03/2023" in fechas
