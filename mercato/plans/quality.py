@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators import clusters, quality, serial
 from mercato.schema import CONTRACTS, VENTAS
-from mercato.session import output_root
+from mercato.session import fresh_location, output_root
 from mercato.sources.tables import read_table
 
 
@@ -143,18 +143,18 @@ def quarantine_invalid_sales(spark: SparkSession, tables_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Split sales into valid and rejected rows; rejected rows carry every reason.
 
-    Valid rows are written as the sales table and rejected rows, with their
-    reasons, as the quarantine table under ``out_dir``; the result is both
-    read back, so valid plus rejected equals the input as a multiset.
+    Valid rows (valido=true) and rejected rows with their reasons
+    (valido=false) are written to a new folder under ``out_dir``; the result
+    is both read back, so valid plus rejected equals the input as a multiset.
     """
     t = _tables(spark, tables_dir)
     tagged = quality.tag_invalid_sales(t["ventas"], t["clientes"], t["productos"])
-    base = (out_dir or f"{output_root(spark)}/quarantine").rstrip("/")
+    base = fresh_location(out_dir or f"{output_root(spark)}/quarantine")
     # One pass over the input: the tagged rows are written once, partitioned
     # by validity, and the two tables are the two partitions.
     staged = tagged.withColumn("valido", F.size("motivos") == 0)
-    staged.write.mode("overwrite").partitionBy("valido").parquet(f"{base}/ventas_etiquetadas")
-    back = spark.read.parquet(f"{base}/ventas_etiquetadas")
+    staged.write.partitionBy("valido").parquet(base)
+    back = spark.read.parquet(base)
     return back.select(*VENTAS.columns, "motivos")
 
 

@@ -8,8 +8,8 @@ order).  Each micro-batch, in ``foreachBatch``:
 * decodes their sale rows (ventas sheet or CSV lines) and stores the good
   rows, and the rejected ones in quarantine;
 
-each written under the micro-batch id with overwrite, so a batch replayed
-after a restart rewrites the same data: nothing is loaded twice or lost.
+each written as an attempt of its micro-batch (:mod:`mercato.streaming.state`),
+so a batch replayed after a restart counts once: nothing is loaded twice or lost.
 Progress (source offsets) lives in the stream's checkpoint.
 
 The loaded table is the stored rows of the files that are *current* by the
@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mercato.schema import VENTAS
 from mercato.sources import files as FS
 from mercato.sources.sales_files import sale_rows
+from mercato.streaming.state import read_committed, write_attempt
 
 REGISTER = "registro"
 ROWS = "filas"
@@ -50,7 +51,7 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
 
 
 def _write(df: DataFrame, state_dir: str, name: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{state_dir.rstrip('/')}/{name}/lote={batch_id}")
+    write_attempt(df, state_dir, name, batch_id)
 
 
 def start(files_stream: DataFrame, state_dir: str, checkpoint: str,
@@ -67,15 +68,15 @@ def start(files_stream: DataFrame, state_dir: str, checkpoint: str,
 
 
 def _read_state(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir.rstrip('/')}/{name}")
+    return read_committed(spark, state_dir, name)
 
 
 def current_rows(spark: SparkSession, state_dir: str, with_position: bool = False) -> DataFrame:
     """The loaded sales: rows of the current files, with their path and fecha as a date."""
-    register = _read_state(spark, state_dir, REGISTER).drop("lote", "clase")
+    register = _read_state(spark, state_dir, REGISTER).drop("clase")
     current = FS.triage_meta(register).where(
         F.col("vigente") & F.col("clase").isin("xlsx", "csv")).select("archivo_id", "ruta")
-    rows = _read_state(spark, state_dir, ROWS).drop("lote")
+    rows = _read_state(spark, state_dir, ROWS)
     extra = ["archivo_id", "fila"] if with_position else []
     return rows.join(current, "archivo_id").select(
         "ruta", *[c if c != "fecha" else F.to_date("fecha").alias("fecha") for c in VENTAS.columns],
@@ -84,5 +85,5 @@ def current_rows(spark: SparkSession, state_dir: str, with_position: bool = Fals
 
 def loaded_files(spark: SparkSession, state_dir: str) -> DataFrame:
     """The file register with each file's class and whether it is current."""
-    register = _read_state(spark, state_dir, REGISTER).drop("lote", "clase")
+    register = _read_state(spark, state_dir, REGISTER).drop("clase")
     return FS.triage_meta(register)

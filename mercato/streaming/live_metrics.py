@@ -2,8 +2,8 @@
 
 Each micro-batch of new sales is reduced to partial sums per
 (cliente_id, producto_id) — the same pre-aggregation the batch report uses —
-plus the batch's first and last date, and stored under the micro-batch id
-(overwrite, so a replayed batch after a restart counts once).  The metrics
+plus the batch's first and last date, and stored as an attempt of its
+micro-batch (:mod:`mercato.streaming.state`), so a replayed batch counts once.  The metrics
 are the batch report over the accumulated partials: sums are linear, so
 partials of any split of the rows give exactly the whole-table numbers.
 """
@@ -16,17 +16,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mercato.operators import metrics
 from mercato.operators.period import sale_date
+from mercato.streaming.state import read_committed, write_attempt
 
 PAIRS = "pares"
 PERIOD = "periodo"
 
 
 def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    base = state_dir.rstrip("/")
     sales = batch.checkpoint()
-    metrics.pair_sums(sales).write.mode("overwrite").parquet(f"{base}/{PAIRS}/lote={batch_id}")
-    sales.agg(F.min(sale_date()).alias("fecha_min"), F.max(sale_date()).alias("fecha_max")) \
-        .write.mode("overwrite").parquet(f"{base}/{PERIOD}/lote={batch_id}")
+    write_attempt(metrics.pair_sums(sales), state_dir, PAIRS, batch_id)
+    write_attempt(sales.agg(F.min(sale_date()).alias("fecha_min"), F.max(sale_date()).alias("fecha_max")),
+                  state_dir, PERIOD, batch_id)
 
 
 def start(sales_stream: DataFrame, state_dir: str, checkpoint: str,
@@ -44,13 +44,12 @@ def start(sales_stream: DataFrame, state_dir: str, checkpoint: str,
 def current_metrics(spark: SparkSession, state_dir: str, clientes: DataFrame,
                     productos: DataFrame) -> DataFrame:
     """The headline report row over every row streamed so far (none while nothing joins)."""
-    base = state_dir.rstrip("/")
     pairs = (
-        spark.read.parquet(f"{base}/{PAIRS}").drop("lote")
+        read_committed(spark, state_dir, PAIRS)
         .groupBy("cliente_id", "producto_id")
         .agg(F.sum("monto").alias("monto"), F.sum("filas").alias("filas"))
     )
-    per = spark.read.parquet(f"{base}/{PERIOD}")
+    per = read_committed(spark, state_dir, PERIOD)
     lo = per.select(F.min("fecha_min")).scalar()
     hi = per.select(F.max("fecha_max")).scalar()
     m = metrics.metrics_by(metrics.joined_pair_sums(pairs, clientes, productos))
