@@ -626,3 +626,35 @@ def approx_ticket_quantiles(spark: SparkSession, tables_dir: str,
         F.percentile_approx("monto_total", 0.5, accuracy).cast("decimal(12,2)").alias("p50"),
         F.percentile_approx("monto_total", 0.9, accuracy).cast("decimal(12,2)").alias("p90"),
     )
+
+
+# ---------------------------------------------------------------- pricing
+
+DISCOUNT_BY_CATEGORY_SQL = """
+WITH j AS (
+  SELECT p.categoria, v.monto_total, CAST(v.cantidad * p.precio AS DECIMAL(21,2)) AS lista
+  FROM ventas v JOIN productos p ON v.producto_id = p.producto_id
+  WHERE v.cantidad IS NOT NULL AND p.precio IS NOT NULL AND v.monto_total IS NOT NULL)
+SELECT categoria, count(*) AS filas,
+       count(*) FILTER (WHERE monto_total < lista) AS con_descuento,
+       count(*) FILTER (WHERE monto_total > lista) AS sobre_lista,
+       CAST(coalesce(sum(lista - monto_total) FILTER (WHERE monto_total < lista), 0) AS DECIMAL(22,2)) AS descuento
+FROM j GROUP BY categoria
+"""
+
+
+def discount_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: sales comparable with the list price, how many were sold below
+    or above it, and the total discount given (list total minus stored amount)."""
+    j = joins.sales_product_join(read_table(spark, tables_dir, "ventas"),
+                                 read_table(spark, tables_dir, "productos"))
+    j = j.where(F.col("cantidad").isNotNull() & F.col("precio").isNotNull()
+                & F.col("monto_total").isNotNull())
+    lista, monto = joins.line_total(), F.col("monto_total")
+    below = monto < lista
+    return j.groupBy("categoria").agg(
+        F.count(F.lit(1)).alias("filas"),
+        F.count_if(below).alias("con_descuento"),
+        F.count_if(monto > lista).alias("sobre_lista"),
+        F.coalesce(F.sum(F.when(below, lista - monto)), F.lit(0)).cast("decimal(22,2)").alias("descuento"),
+    )

@@ -37,6 +37,7 @@ CASES = [
     (A.report_names, A.REPORT_NAMES_SQL),
     (A.summary_text, A.SUMMARY_TEXT_SQL),
     (A.orphan_sales_impact, A.ORPHAN_SALES_IMPACT_SQL),
+    (A.discount_by_category, A.DISCOUNT_BY_CATEGORY_SQL),
 ]
 
 
