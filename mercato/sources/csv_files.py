@@ -40,7 +40,8 @@ def tokenize(files: DataFrame) -> DataFrame:
                 text = (content or b"").decode("utf-8", errors="replace")
                 if text.startswith("\ufeff"):
                     text = text[1:]
-                first = text.split("\n", 1)[0]
+                end = text.find("\n")
+                first = text if end < 0 else text[:end]
                 sep = ";" if ";" in first else ","
                 reader = csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"')
                 header = None
@@ -56,7 +57,12 @@ def tokenize(files: DataFrame) -> DataFrame:
                     named = [{"columna": header[i], "tipo": "s", "valor": f}
                              for i, f in enumerate(fields) if i < len(header) and f != ""]
                     out.append({"archivo_id": aid, "linea": line, "separador": sep, "celdas": named})
-            yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+                    if len(out) >= 4096:
+                        # Bounded output batches, however large one file is.
+                        yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+                        out = []
+            if out:
+                yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
     return files.select("archivo_id", "contenido").mapInArrow(run, LINES_SCHEMA)
 
