@@ -76,3 +76,18 @@ def test_positions_are_gap_free_and_ordered(spark, rows, parts):
     assert sorted(r.pos for r in got) == list(range(1, len(rows) + 1))
     ordered = [(r.k, r.v) for r in sorted(got, key=lambda r: r.pos)]
     assert ordered == sorted(rows, key=lambda r: (-r[0], r[1]))
+
+
+emails = st.sampled_from(["a@x", " A@x", "b@x", "B@X ", "c@x", "", None, "\u00e9@x", "e\u0301@x"])
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(1, 12), emails), max_size=20), st.integers(1, 5))
+def test_email_clusters_match_union_find_in_any_order(spark, rows, parts):
+    from mercato.operators.clusters import duplicate_clusters
+    from tests.test_quality_oracle import brute_clusters
+
+    df = spark.createDataFrame(rows, "cliente_id long, email string")
+    got = {tuple(r) for r in duplicate_clusters(df.repartition(parts)).collect()}
+    assert got == brute_clusters(rows)
+    assert got == {tuple(r) for r in duplicate_clusters(df.orderBy(F.rand(7))).collect()}
