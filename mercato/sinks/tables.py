@@ -29,16 +29,6 @@ def publish(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     return spark.table(name)
 
 
-def current(spark: SparkSession, name: str, seed: DataFrame | None = None,
-            root: str | None = None) -> DataFrame:
-    """The published table ``name``; published first from ``seed`` if it does not exist."""
-    if not spark.catalog.tableExists(name):
-        if seed is None:
-            raise ValueError(f"table {name} does not exist and no seed rows were given")
-        return publish(seed, name, root)
-    return spark.table(name)
-
-
 def append_rows(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """Append rows to table ``name`` (created on first use); existing rows stay."""
     spark = df.sparkSession
