@@ -173,3 +173,20 @@ def test_summary_without_names_prints_placeholder(spark, scratch_dir):
     body = one(A.summary_text(spark, store(spark, scratch_dir, productos=prods))).body
     assert "* PRODUCTO DESTACADO: N/D (N/D)\n" in body
     assert "* CLIENTE DESTACADO: Ana Gómez (Gs. 945,000)\n" in body
+
+
+def test_bad_batches_are_rejected_whole(spark, scratch_dir):
+    when = dt.datetime(2024, 1, 1)
+    lotes = [(1, 11, "Mouse", D("1.00"), None, when), (1, 11, "Mouse 2", D("2.00"), None, when),
+             (2, None, "Sin id", D("3.00"), None, when),
+             (3, 12, "Monitor", D("4.00"), "Pantallas", when)]
+    f = store(spark, scratch_dir, lotes=lotes)
+    # The first batch repeats product 11: the upsert leaves the table as it was.
+    same = sorted(map(tuple, L.table_upsert(spark, f, table="t_rechazo").collect()), key=repr)
+    assert same == sorted(PRODUCTOS, key=repr)
+    assert [tuple(r) for r in spark.table("t_rechazo_rechazos").collect()] == [("clave_repetida", 1)]
+    # Ordered batches: 1 and 2 are rejected, 3 applies.
+    got = {r.producto_id: r.precio for r in L.product_batch_upsert(spark, f, table="t_lotes").collect()}
+    assert got == {10: D("150000.00"), 11: D("50000.00"), 12: D("4.00"), 13: D("10000.25")}
+    rejected = {r.lote: r.motivos for r in spark.table("t_lotes_rechazados").collect()}
+    assert rejected == {1: ["clave_repetida"], 2: ["clave_nula"]}
