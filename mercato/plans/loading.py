@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import load
-from mercato.schema import PRODUCTOS
+from mercato.schema import CONTRACTS, PRODUCTOS
 from mercato.sinks.tables import publish
 from mercato.sources.tables import read_table
 
@@ -96,3 +96,28 @@ def product_batch_upsert(spark: SparkSession, tables_dir: str, table: str = "pro
     lotes = read_table(spark, tables_dir, "productos_lote")
     publish(load.batch_problems(lotes, "lote", "producto_id"), f"{table}_rechazados")
     return publish(load.apply_batches(stored, lotes, "lote", "producto_id"), table)
+
+
+def create_tables(spark: SparkSession, tables_dir: str, prefix: str = "") -> DataFrame:
+    """Create the three typed tables when absent, from the stored rows; idempotent.
+
+    Each table gets the declared column types (rows cast to them); a table
+    that already exists is left as it is.  Output: (tabla, columnas, filas)
+    with the table's column types as created and its rows.
+    """
+    out = []
+    for name, contract in CONTRACTS.items():
+        table = f"{prefix}{name}"
+        if not spark.catalog.tableExists(table):
+            stored = read_table(spark, tables_dir, name)
+            typed = stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                                    for f in contract.schema.fields])
+            publish(typed, table)
+        t = spark.table(table)
+        ddl = ", ".join(f"{c} {d}" for c, d in t.dtypes)
+        out.append(t.select(F.lit(name).alias("tabla"), F.lit(ddl).alias("columnas"))
+                   .groupBy("tabla", "columnas").agg(F.count(F.lit(1)).alias("filas")))
+    result = out[0]
+    for part in out[1:]:
+        result = result.unionByName(part)
+    return result

@@ -67,3 +67,13 @@ def test_batches_match_sequential_application(spark):
             continue
         table = [r for r in table if r[0] not in ids] + rows
     assert got == sorted(table, key=repr)
+
+
+def test_create_tables_is_idempotent(spark, sf0001):
+    first = sorted(map(tuple, L.create_tables(spark, sf0001, prefix="tipado_").collect()))
+    again = sorted(map(tuple, L.create_tables(spark, sf0001, prefix="tipado_").collect()))
+    assert first == again and [r[0] for r in first] == ["clientes", "productos", "ventas"]
+    cols = dict((r[0], r[1]) for r in first)
+    assert cols["ventas"] == ("venta_id bigint, cliente_id bigint, producto_id bigint, "
+                              "fecha timestamp_ntz, cantidad int, monto_total decimal(12,2)")
+    assert cols["productos"].endswith("precio decimal(10,2), categoria string")
