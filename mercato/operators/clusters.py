@@ -1,12 +1,12 @@
-"""Connected components of customers linked by a shared e-mail address.
-
-The graph is kept bipartite (customer id — normalised e-mail) so an address
-shared by a huge number of customers is one node, never a set of pairs.  Each
-round is two min-label aggregations (address takes the smallest label of its
-customers, customer the smallest label of its addresses), both combined
-map-side; labels only decrease, so the loop stops at the first round that
-changes nothing.  Rounds grow with the chain length of the graph, not its size.
-Each round's labels are checkpointed to keep the plan short.
+"""Connected components, and customers grouped by a shared e-mail address.
+
+Components come from alternating star rounds: each node hands its larger
+neighbours to the smallest node it knows, then its smaller ones.  Chains halve
+from round to round, so a path of n links settles in about log n rounds, and no
+node's neighbours are ever gathered in one place — every step is a minimum
+combined map-side or a join that adaptive execution can split.  An address
+shared by a huge number of customers gives one link per customer, to the
+smallest of them, never a set of pairs.
 """
 
 from __future__ import annotations
@@ -41,29 +41,48 @@ def email_links(clientes: DataFrame) -> DataFrame:
     )
 
 
-def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(cliente_id, grupo) for every id with an edge; grupo = smallest id of its component."""
-    labels = edges.select("cliente_id").distinct().withColumn("grupo", F.col("cliente_id")).checkpoint()
-    for _ in range(max_rounds):
-        by_key = edges.join(labels, "cliente_id").groupBy("key").agg(F.min("grupo").alias("kg"))
-        new = (
-            edges.join(by_key, "key").groupBy("cliente_id").agg(F.min("kg").alias("grupo"))
-            .checkpoint()
-        )
-        changed = (
-            new.join(labels.withColumnRenamed("grupo", "old"), "cliente_id")
-            .where(F.col("grupo") < F.col("old"))
-            .limit(1).count()
-        )
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
+def _star_round(links: DataFrame) -> DataFrame:
+    both = links.select(F.col("hi").alias("n"), F.col("lo").alias("m")).union(links.select("lo", "hi"))
+    root = both.groupBy("n").agg(F.min("m").alias("root")).select("n", F.least("n", "root").alias("root"))
+    large = both.where(F.col("m") > F.col("n")).join(root, "n").select(F.col("m").alias("hi"), F.col("root").alias("lo"))
+    root = large.groupBy("hi").agg(F.min("lo").alias("root"))
+    small = large.join(root, "hi").select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
+    return small.where(F.col("hi") != F.col("lo")).union(root).distinct()
+
+
+def _settled(links: DataFrame) -> bool:
+    """Every link goes to a root: no node has two, and no root has one itself."""
+    roots = links.select(F.col("lo").alias("hi"), F.lit(1).alias("n")).distinct()
+    seen = links.select("hi", F.lit(1).alias("n")).union(roots)
+    return not seen.groupBy("hi").agg(F.sum("n").alias("n")).where(F.col("n") > 1).take(1)
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of the links in columns ``a`` and ``b``.
+
+    A component's id is its smallest node.  Repeated links, loops and either
+    direction are fine; a node that only links to itself is a component alone.
+    """
+    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).where(F.col("node").isNotNull()).distinct()
+    stars = (
+        links.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+        .distinct().checkpoint()
+    )
+    while not _settled(stars):
+        stars = _star_round(stars).checkpoint()
+    return (
+        nodes.join(stars.withColumnRenamed("hi", "node"), "node", "left")
+        .select("node", F.coalesce("lo", "node").alias("component"))
+    )
 
 
 def duplicate_clusters(clientes: DataFrame) -> DataFrame:
     """Customer ids sharing an address directly or through a chain: (cliente_id, grupo, tamano)."""
-    labels = components(email_links(clientes))
+    edges = email_links(clientes).checkpoint()
+    first = edges.groupBy("key").agg(F.min("cliente_id").alias("b"))
+    labels = connected_components(edges.join(first, "key").select(F.col("cliente_id").alias("a"), "b"))
+    labels = labels.select(F.col("node").alias("cliente_id"), F.col("component").alias("grupo"))
     sizes = labels.groupBy("grupo").agg(F.count(F.lit(1)).alias("tamano"))
     return (
         labels.join(sizes.where(F.col("tamano") > 1), "grupo")
