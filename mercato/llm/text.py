@@ -39,20 +39,23 @@ def _scales(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers, _inverse
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of ``values`` (64-bit, overwritten); spans must start after the first value."""
+    power, inverse = _scales(len(values) + 1)
+    values *= power[: len(values)]
+    np.cumsum(values, out=values)
+    return mix((values[ends - 1] - values[starts - 1]) * inverse[starts])
+
+
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words begin (one more at the end)."""
     coded = [(t or "").encode() for t in texts]
-    raw = np.frombuffer(b"\0" + b"\0".join(coded) + b"\0", np.uint8)
-    letters = _FOLD[raw]
+    letters = _FOLD[np.frombuffer(b"\0" + b"\0".join(coded) + b"\0", np.uint8)]
     inside = letters != 0
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
-    power, inverse = _scales(len(raw) + 1)
-    letters *= power[: len(raw)]
-    np.cumsum(letters, out=letters)
-    hashes = mix((letters[ends - 1] - letters[starts - 1]) * inverse[starts])
+    starts = edges[::2]
     begins = np.cumsum([1] + [len(c) + 1 for c in coded])
-    return hashes, np.searchsorted(starts, begins)
+    return span_hashes(letters, starts, edges[1::2]), np.searchsorted(starts, begins)
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
