@@ -164,6 +164,7 @@ def category_summary(ventas: DataFrame, productos: DataFrame,
     return joined.groupBy(*by.keys(), "categoria").agg(
         total.cast("decimal(22,2)").alias("total_ventas"),
         F.sum("n").alias("total_transacciones"),
-        F.round(F.try_divide(total, F.sum("nm").cast("decimal(20,0)")), 2)
+        # A sum of sums has so wide a type that dividing it would round first.
+        F.round(F.try_divide(total.cast("decimal(22,2)"), F.sum("nm").cast("decimal(20,0)")), 2)
         .cast("decimal(12,2)").alias("promedio_venta"),
     )

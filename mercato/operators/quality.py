@@ -70,12 +70,13 @@ def distinct_keys(df: DataFrame, key: str, alias: str) -> DataFrame:
 def broken_references(ventas: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """One row per sale and reference that points to no row: (venta_id, columna, valor).
 
-    NULL references pass.  The anti-join runs against distinct dimension keys.
+    NULL references pass.  Repeated keys do not matter to an anti-join, and
+    without a ``distinct`` Spark can split the partition of a busy customer.
     """
     parts = []
     for column, table in CONTRACTS["ventas"].references.items():
         key = CONTRACTS[table].key
-        keys = distinct_keys(dims[table], key, "_k")
+        keys = dims[table].select(F.col(key).alias("_k")).where(F.col("_k").isNotNull())
         parts.append(
             ventas.where(F.col(column).isNotNull())
             .join(keys, F.col(column) == F.col("_k"), "left_anti")
@@ -122,17 +123,23 @@ SALE_REASONS = ("id_nulo", "id_repetido", "fecha_nula", "cantidad_nula", "monto_
 
 def tag_invalid_sales(ventas: DataFrame, clientes: DataFrame, productos: DataFrame) -> DataFrame:
     """Every sale with ``motivos``: all declared rules it breaks, in a fixed order."""
-    rep = repeated_key_flag(ventas, "venta_id")
-    cust = distinct_keys(clientes, "cliente_id", "_c").withColumn("_c_ok", F.lit(True))
-    prod = distinct_keys(productos, "producto_id", "_p").withColumn("_p_ok", F.lit(True))
+    # Stored, the key tables are plain join sides, and Spark can split busy keys.
+    rep = repeated_key_flag(ventas, "venta_id").checkpoint()
+    cust = distinct_keys(clientes, "cliente_id", "_c").withColumn("_c_ok", F.lit(True)).checkpoint()
+    prod = distinct_keys(productos, "producto_id", "_p").withColumn("_p_ok", F.lit(True)).checkpoint()
+
+    def spread(column: str) -> Column:
+        # Rows without a key would all meet in one task; their flags are not used.
+        return F.coalesce(column, F.xxhash64(*CONTRACTS["ventas"].columns))
+
     joined = (
-        ventas.join(rep, F.col("venta_id") == F.col("_rk"), "left")
-        .join(cust, F.col("cliente_id") == F.col("_c"), "left")
-        .join(prod, F.col("producto_id") == F.col("_p"), "left")
+        ventas.join(rep, spread("venta_id") == F.col("_rk"), "left")
+        .join(cust, spread("cliente_id") == F.col("_c"), "left")
+        .join(prod, spread("producto_id") == F.col("_p"), "left")
     )
     reasons: list[tuple[str, Column]] = [
         ("id_nulo", F.col("venta_id").isNull()),
-        ("id_repetido", F.col("_repeated").isNotNull()),
+        ("id_repetido", F.col("venta_id").isNotNull() & F.col("_repeated").isNotNull()),
         ("fecha_nula", F.col("fecha").isNull()),
         ("cantidad_nula", F.col("cantidad").isNull()),
         ("monto_nulo", F.col("monto_total").isNull()),

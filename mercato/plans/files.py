@@ -149,8 +149,11 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per .xlsx file and sheet (in load order): rows that would load, status, completeness."""
     files = _archivos(spark, tables_dir).where(F.col("ruta").endswith(".xlsx"))
     audit = xlsx.audit_workbooks(files)
-    rows = xlsx.sheet_rows(files, list(LOAD_ORDER))
-    typed = _typed_all(rows)
+    # Decoded once; the typed rows and the damaged sheets are both read from it.
+    decoded = xlsx.decode_sheets(files, list(LOAD_ORDER)).checkpoint()
+    damaged = decoded.where(F.col("error").isNotNull()).select(
+        "archivo_id", F.col("hoja").alias("tabla"), F.lit(True).alias("danada"))
+    typed = _typed_all(decoded.where(F.col("error").isNull()))
     counts = []
     for table in LOAD_ORDER:
         t = typed[table].withColumn("_ok", (F.size("malos") == 0) & (F.size("largos") == 0))
@@ -164,18 +167,28 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_sheet = audit.select("archivo_id", "hojas", "error",
                              F.explode(F.array(*[F.lit(t) for t in LOAD_ORDER])).alias("tabla"))
     estado = (
-        F.when(F.col("error").isNotNull() | ~F.coalesce(F.array_contains("hojas", F.col("tabla")), F.lit(False)),
+        F.when(F.col("error").isNotNull() | F.col("danada").isNotNull() | ~F.coalesce(F.array_contains("hojas", F.col("tabla")), F.lit(False)),
                "error")
         .when(F.coalesce(F.col("filas"), F.lit(0)) > 0, "cargada")
         .otherwise("vacia")
     )
-    r = per_sheet.join(loaded, ["archivo_id", "tabla"], "left").select(
+    r = per_sheet.join(loaded, ["archivo_id", "tabla"], "left").join(damaged, ["archivo_id", "tabla"], "left").select(
         "archivo_id", "tabla", F.coalesce(F.col("filas"), F.lit(0)).cast("bigint").alias("filas"),
         estado.alias("estado"))
     complete = r.groupBy("archivo_id").agg(F.bool_and(F.col("estado") == "cargada").alias("completa"))
     return r.join(complete, "archivo_id").select("archivo_id", "tabla", "filas", "estado", "completa")
 
 
+def sheet_audit(workbooks: DataFrame, decoded: DataFrame, table: str = "auditoria_hojas") -> DataFrame:
+    """Publish, per workbook and required sheet, whether it is present and what is wrong with it."""
+    damaged = decoded.where(F.col("error").isNotNull()).select("archivo_id", "hoja", F.col("error").alias("dano"))
+    sheets = xlsx.audit_workbooks(workbooks).select(
+        "archivo_id", F.explode(F.array(*map(F.lit, LOAD_ORDER))).alias("hoja"), "hojas", "error")
+    return publish(sheets.join(damaged, ["archivo_id", "hoja"], "left").select(
+        "archivo_id", "hoja", F.coalesce(F.array_contains("hojas", F.col("hoja")), F.lit(False)).alias("presente"),
+        F.coalesce("error", "dano").alias("error")), table)
+
+
 def load_workbooks(spark: SparkSession, workbooks: DataFrame, seeds: dict[str, DataFrame],
                    names: dict[str, str] | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Load the three sheets of the given workbooks into published tables.
@@ -183,10 +196,15 @@ def load_workbooks(spark: SparkSession, workbooks: DataFrame, seeds: dict[str, D
     Rejected rows (a cell that does not convert, or text over its length)
     go to ``<table>_rechazadas`` with file, sheet, row and reasons.  A table
     with rows replaces the published one; a table with none keeps its rows
-    (seeded from ``seeds`` the first time).  Returns the audit and the tables.
+    (seeded from ``seeds`` the first time).  A damaged sheet gives no rows, is
+    named in ``auditoria_hojas``, and makes the load incomplete.  Returns the
+    audit and the tables.
     """
     names = names or {t: t for t in LOAD_ORDER}
-    rows = xlsx.sheet_rows(workbooks, list(LOAD_ORDER)).checkpoint()
+    decoded = xlsx.decode_sheets(workbooks, list(LOAD_ORDER)).checkpoint()
+    rows = decoded.where(F.col("error").isNull())
+    sheets = sheet_audit(workbooks, decoded)
+    damaged = {r.hoja for r in sheets.where("presente and error is not null").select("hoja").distinct().collect()}
     audit_rows, tables = [], {}
     for table in LOAD_ORDER:
         # Typed once; the rejected and loadable rows are both read from it.
@@ -208,7 +226,7 @@ def load_workbooks(spark: SparkSession, workbooks: DataFrame, seeds: dict[str, D
                 tables[table] = publish(seeds[table], names[table])
             estado = "omitida"
         audit_rows.append((table, n, n_rejected, estado))
-    completa = all(r[3] == "cargada" for r in audit_rows)
+    completa = all(r[3] == "cargada" for r in audit_rows) and not damaged
     audit = spark.createDataFrame(
         [(t, f, r, e, completa) for t, f, r, e in audit_rows],
         "tabla string, filas bigint, rechazadas bigint, estado string, completa boolean")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mercato.operators import clusters, quality, serial
 from mercato.schema import CONTRACTS, VENTAS
 from mercato.session import fresh_location, output_root
+from mercato.sinks.tables import switch
 from mercato.sources.tables import read_table
 
 
@@ -140,12 +141,12 @@ FROM ventas v
 
 
 def quarantine_invalid_sales(spark: SparkSession, tables_dir: str,
-                             out_dir: str | None = None) -> DataFrame:
+                             out_dir: str | None = None, table: str = "ventas") -> DataFrame:
     """Split sales into valid and rejected rows; rejected rows carry every reason.
 
     Valid rows (valido=true) and rejected rows with their reasons
-    (valido=false) are written to a new folder under ``out_dir``; the result
-    is both read back, so valid plus rejected equals the input as a multiset.
+    (valido=false) are written to a new folder under ``out_dir`` and published
+    as tables ``<table>_validas`` and ``<table>_rechazadas``; the result is both read back, so valid plus rejected equals the input as a multiset.
     """
     t = _tables(spark, tables_dir)
     tagged = quality.tag_invalid_sales(t["ventas"], t["clientes"], t["productos"])
@@ -154,7 +155,10 @@ def quarantine_invalid_sales(spark: SparkSession, tables_dir: str,
     # by validity, and the two tables are the two partitions.
     staged = tagged.withColumn("valido", F.size("motivos") == 0)
     staged.write.partitionBy("valido").parquet(base)
-    back = spark.read.parquet(base)
+    rows = tagged.schema
+    switch(spark, f"{table}_validas", f"{base}/valido=true", rows)
+    switch(spark, f"{table}_rechazadas", f"{base}/valido=false", rows)
+    back = spark.read.schema(staged.schema).parquet(base)
     return back.select(*VENTAS.columns, "motivos")
 
 

@@ -8,6 +8,7 @@ never leaves the table empty, and a table can be rebuilt from itself.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from mercato.session import fresh_location, output_root
 
@@ -21,11 +22,16 @@ def publish(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     spark = df.sparkSession
     location = fresh_location(table_root(spark, name, root))
     df.write.parquet(location)
+    return switch(spark, name, location)
+
+
+def switch(spark: SparkSession, name: str, location: str, schema: T.StructType | None = None) -> DataFrame:
+    """Point table ``name`` at rows already written; ``schema`` is needed where there may be none."""
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         spark.catalog.refreshTable(name)
     else:
-        spark.catalog.createTable(name, path=location, source="parquet")
+        spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
     return spark.table(name)
 
 

@@ -25,14 +25,34 @@ LINES_SCHEMA = T.StructType([
     T.StructField("linea", T.IntegerType()),
     T.StructField("separador", T.StringType()),
     T.StructField("celdas", T.ArrayType(CELL)),
+    T.StructField("bien_formada", T.BooleanType()),
 ])
 
 
+def _open_quote(text: str, sep: str) -> bool:
+    """Whether a quoted field is still open at the end of the text."""
+    if text.count('"') % 2 == 0:
+        return False
+    try:
+        for _ in csv.reader(io.StringIO(text, newline=""), delimiter=sep, strict=True):
+            pass
+    except csv.Error as problem:
+        return "end of data" in str(problem)
+    return False
+
+
 def tokenize(files: DataFrame) -> DataFrame:
-    """(archivo_id, linea, separador, celdas) for every non-empty line after the header."""
+    """(archivo_id, linea, separador, celdas, bien_formada) for every non-empty line after the header.
+
+    A line with more fields than the header is not well formed.  A file in
+    which a quote never closes cannot be told apart into lines: it gives one
+    malformed line, number 1, without cells.
+    """
     arrow_schema = _arrow_schema(LINES_SCHEMA)
 
     def run(batches):
+        # A long quoted text is data, not an error.
+        csv.field_size_limit(1 << 31)
         for batch in batches:
             out = []
             for aid, content in zip(batch.column("archivo_id").to_pylist(),
@@ -43,6 +63,9 @@ def tokenize(files: DataFrame) -> DataFrame:
                 end = text.find("\n")
                 first = text if end < 0 else text[:end]
                 sep = ";" if ";" in first else ","
+                if _open_quote(text, sep):
+                    out.append({"archivo_id": aid, "linea": 1, "separador": sep, "celdas": [], "bien_formada": False})
+                    continue
                 reader = csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"')
                 header = None
                 start = 1
@@ -56,7 +79,8 @@ def tokenize(files: DataFrame) -> DataFrame:
                         continue
                     named = [{"columna": header[i], "tipo": "s", "valor": f}
                              for i, f in enumerate(fields) if i < len(header) and f != ""]
-                    out.append({"archivo_id": aid, "linea": line, "separador": sep, "celdas": named})
+                    out.append({"archivo_id": aid, "linea": line, "separador": sep, "celdas": named,
+                                "bien_formada": not any(fields[len(header):])})
                     if len(out) >= 4096:
                         # Bounded output batches, however large one file is.
                         yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
@@ -113,8 +137,8 @@ def typed_sales(lines: DataFrame) -> DataFrame:
         value = fn(raw)
         cols.append(value.alias(name))
         oks.append(raw.isNull() | value.isNotNull())
-    valido = oks[0]
-    for ok in oks[1:]:
+    valido = F.col("bien_formada")
+    for ok in oks:
         valido = valido & ok
     return lines.select("archivo_id", "linea", *cols, valido.alias("valido"))
 

@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.shipping import ship_with_tasks
@@ -218,6 +219,8 @@ ROWS_SCHEMA = T.StructType([
     T.StructField("celdas", T.ArrayType(CELL)),
 ])
 
+DECODED_SCHEMA = T.StructType([*ROWS_SCHEMA.fields, T.StructField("error", T.StringType())])
+
 
 def _arrow_schema(schema: T.StructType) -> pa.Schema:
     def conv(dt):
@@ -262,14 +265,21 @@ def audit_workbooks(files: DataFrame) -> DataFrame:
 
 
 def sheet_rows(files: DataFrame, sheets: list[str]) -> DataFrame:
+    """The rows of :func:`decode_sheets` without its damaged sheets."""
+    return decode_sheets(files, sheets).where(F.col("error").isNull()).drop("error")
+
+
+def decode_sheets(files: DataFrame, sheets: list[str]) -> DataFrame:
     """Data rows (below the header) of the named sheets of every workbook.
 
     Each output row: archivo_id, hoja, fila (sheet row number), fecha1904 and
     celdas, the non-blank cells under a non-blank header, in column order,
     each tagged with its header text.  Files that do not open, and workbooks
-    without a sheet, give no rows (see :func:`audit_workbooks` for those).
+    without a sheet, give no rows (see :func:`audit_workbooks` for those).  A
+    sheet that breaks while it is read gives none of its rows, but one with
+    ``error`` and no row number.
     """
-    arrow_schema = _arrow_schema(ROWS_SCHEMA)
+    arrow_schema = _arrow_schema(DECODED_SCHEMA)
     wanted = list(sheets)
 
     def run(batches):
@@ -284,6 +294,8 @@ def sheet_rows(files: DataFrame, sheets: list[str]) -> DataFrame:
                 for sheet in wanted:
                     if sheet not in wb.sheet_names:
                         continue
+                    # Held back until the sheet has been read to its end.
+                    held = []
                     try:
                         header = None
                         for rownum, cells in wb.rows(sheet):
@@ -299,16 +311,16 @@ def sheet_rows(files: DataFrame, sheets: list[str]) -> DataFrame:
                             out.append({"archivo_id": aid, "hoja": sheet, "fila": rownum,
                                         "fecha1904": wb.date1904, "celdas": named})
                             if len(out) >= 4096:
-                                yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+                                held.append(pa.RecordBatch.from_pylist(out, schema=arrow_schema))
                                 out = []
-                    except Exception:
-                        # A sheet that breaks mid-way keeps the rows read so far;
-                        # the audit reports the file.
-                        continue
-            if out:
-                yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
-
-    return files.select("archivo_id", "contenido").mapInArrow(run, ROWS_SCHEMA)
+                    except Exception as problem:
+                        held, out = [], [{"archivo_id": aid, "hoja": sheet, "error": f"{type(problem).__name__}: {problem}"}]
+                    yield from held
+                    if out:
+                        yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+                        out = []
+
+    return files.select("archivo_id", "contenido").mapInArrow(run, DECODED_SCHEMA)
 
 
 def sheet_headers(files: DataFrame, sheets: list[str]) -> DataFrame:
