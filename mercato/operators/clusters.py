@@ -1,4 +1,4 @@
-"""Connected components, and customers grouped by a shared e-mail address.
+"""Connected components, and customers grouped by a shared e-mail address or by name and address.
 
 Components come from alternating star rounds: each node hands its larger
 neighbours to the smallest node it knows, then its smaller ones.  Chains halve
@@ -11,6 +11,7 @@ smallest of them, never a set of pairs.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
@@ -31,6 +32,17 @@ def normal_email(s: pd.Series) -> pd.Series:
     return s.map(one)
 
 
+# Unicode white space, no-break spaces included.
+WHITE_SPACE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
+
+
+@F.pandas_udf(T.StringType())
+def normal_text(s: pd.Series) -> pd.Series:
+    """Name and address normal form: Unicode NFC, lower case, single spaces, none at the ends."""
+    space = re.compile(WHITE_SPACE)
+    return s.map(lambda x: None if x is None else space.sub(" ", unicodedata.normalize("NFC", x).lower()).strip(" "))
+
+
 def email_links(clientes: DataFrame) -> DataFrame:
     """Distinct (cliente_id, key) edges; NULL and empty addresses link nothing."""
     return (
@@ -77,12 +89,36 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_clusters(clientes: DataFrame) -> DataFrame:
-    """Customer ids sharing an address directly or through a chain: (cliente_id, grupo, tamano)."""
-    edges = email_links(clientes).checkpoint()
-    first = edges.groupBy("key").agg(F.min("cliente_id").alias("b"))
+def person_links(customers: DataFrame) -> DataFrame:
+    """Distinct (cliente_id, key) edges, the key being name and address; a NULL or blank one links nothing."""
+    return (
+        customers.where(F.col("nombre").isNotNull() & F.col("direccion").isNotNull())
+        .select("cliente_id", "nombre", "direccion").distinct()
+        .select("cliente_id", normal_text("nombre").alias("nombre"), normal_text("direccion").alias("direccion"))
+        .where((F.col("nombre") != "") & (F.col("direccion") != ""))
+        # A normal form holds no line break, so the pair can be told apart.
+        .select("cliente_id", F.concat_ws("\n", "nombre", "direccion").alias("key"))
+        .distinct()
+    )
+
+
+def group_labels(edges: DataFrame) -> DataFrame:
+    """(cliente_id, grupo) for every id of the (cliente_id, key) edges; grupo is the group's smallest id."""
+    edges = edges.checkpoint()
+    # Stored, so that the join can split a key that very many ids share.
+    first = edges.groupBy("key").agg(F.min("cliente_id").alias("b")).checkpoint()
     labels = connected_components(edges.join(first, "key").select(F.col("cliente_id").alias("a"), "b"))
-    labels = labels.select(F.col("node").alias("cliente_id"), F.col("component").alias("grupo"))
+    return labels.select(F.col("node").alias("cliente_id"), F.col("component").alias("grupo"))
+
+
+def duplicate_clusters(clientes: DataFrame) -> DataFrame:
+    """Customer ids sharing an e-mail address directly or through a chain: (cliente_id, grupo, tamano)."""
+    return shared_key_groups(email_links(clientes))
+
+
+def shared_key_groups(edges: DataFrame) -> DataFrame:
+    """Groups of two or more ids that share a key directly or through a chain: (cliente_id, grupo, tamano)."""
+    labels = group_labels(edges)
     sizes = labels.groupBy("grupo").agg(F.count(F.lit(1)).alias("tamano"))
     return (
         labels.join(sizes.where(F.col("tamano") > 1), "grupo")
@@ -90,4 +126,33 @@ def duplicate_clusters(clientes: DataFrame) -> DataFrame:
     )
 
 
+def merge_registrations(customers: DataFrame, registered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Find where newly registered ids belong, and the rows of customers who are really new.
+
+    Returns (cliente_id, destino, nuevo) per registered id, and one row per new
+    customer with the columns of ``customers``.  Of an id's registrations the
+    greatest by name, e-mail and address is taken, so a known value wins over NULL.
+    """
+    columns = ["cliente_id", "nombre", "email", "direccion"]
+    both = customers.select(*columns).union(registered.select(*columns))
+    held = customers.select("cliente_id", F.lit(True).alias("stored"), F.lit(False).alias("registered"))
+    ids = held.union(registered.select("cliente_id", F.lit(False), F.lit(True))).groupBy("cliente_id").agg(
+        F.bool_or("stored").alias("stored"), F.bool_or("registered").alias("registered"))
+    grouped = (
+        ids.join(group_labels(person_links(both)), "cliente_id", "left")
+        .withColumn("grupo", F.coalesce("grupo", "cliente_id")).checkpoint()
+    )
+    homes = grouped.where("stored").groupBy("grupo").agg(F.min("cliente_id").alias("home")).checkpoint()
+    mapping = (
+        grouped.where("registered").join(homes, "grupo", "left")
+        .select("cliente_id",
+                F.when(F.col("stored"), F.col("cliente_id")).otherwise(F.coalesce("home", "grupo")).alias("destino"),
+                F.col("home").isNull().alias("nuevo"))
+    )
+    new = mapping.where(F.col("nuevo") & (F.col("destino") == F.col("cliente_id"))).select("cliente_id")
+    rows = registered.join(new, "cliente_id", "left_semi").groupBy("cliente_id").agg(
+        F.max(F.struct("nombre", "email", "direccion")).alias("row"))
+    return mapping, rows.select("cliente_id", "row.*").select(*customers.columns)
+
+
 ship_with_tasks(__name__)

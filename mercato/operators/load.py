@@ -6,7 +6,7 @@ All are set operations on DataFrames; the caller publishes the result with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -72,3 +72,23 @@ def apply_batches(stored: DataFrame, batches: DataFrame, batch_col: str, key: st
     winners = valid.join(last, [key, batch_col])
     untouched = stored.join(last.select(key), key, "left_anti")
     return untouched.unionByName(winners.select(*stored.columns))
+
+
+def batch_history(stored: DataFrame, batches: DataFrame, batch_col: str, key: str, time_col: str) -> DataFrame:
+    """Every row the table held while the batches were applied in ascending order.
+
+    Adds the batch that brought a row and its time (``<batch_col>``, ``desde``;
+    NULL for stored rows), and the next valid batch with the same key and that
+    row's time (``<batch_col>_fin``, ``hasta``; NULL while the row is current).
+    """
+    rejected = batch_problems(batches, batch_col, key).select(batch_col)
+    valid = batches.join(rejected, batch_col, "left_anti").select(*stored.columns, batch_col, F.col(time_col).alias("desde"))
+    # A valid batch holds a key once, so a key has at most one row per batch here.
+    later = F.lead(F.struct(batch_col, "desde")).over(Window.partitionBy(key).orderBy(batch_col))
+    first = valid.groupBy(key).agg(F.min(F.struct(batch_col, "desde")).alias("next"))
+    before = stored.join(first, key, "left").select(
+        *stored.columns, F.lit(None).cast(valid.schema[batch_col].dataType).alias(batch_col),
+        F.lit(None).cast(valid.schema["desde"].dataType).alias("desde"), "next")
+    return before.unionByName(valid.withColumn("next", later)).select(
+        *stored.columns, batch_col, "desde",
+        F.col("next")[batch_col].alias(f"{batch_col}_fin"), F.col("next")["desde"].alias("hasta"))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators import load
-from mercato.schema import CONTRACTS, PRODUCTOS
+from mercato.operators import clusters, load
+from mercato.schema import CLIENTES, CONTRACTS, PRODUCTOS
 from mercato.sinks.tables import publish
 from mercato.sources.tables import read_table
 
@@ -98,6 +98,45 @@ def product_batch_upsert(spark: SparkSession, tables_dir: str, table: str = "pro
     return publish(load.apply_batches(stored, lotes, "lote", "producto_id"), table)
 
 
+PRODUCT_HISTORY_SQL = """
+WITH bad AS (SELECT lote FROM productos_lote GROUP BY lote
+             HAVING count(*) FILTER (WHERE producto_id IS NULL) > 0
+                 OR count(producto_id) <> count(DISTINCT producto_id)),
+ok AS (SELECT * FROM productos_lote WHERE lote NOT IN (SELECT lote FROM bad)),
+held AS (SELECT producto_id, nombre, precio, categoria, CAST(NULL AS BIGINT) AS lote, CAST(NULL AS TIMESTAMP) AS desde
+         FROM productos
+         UNION ALL SELECT producto_id, nombre, precio, categoria, lote, recibido FROM ok)
+SELECT h.*, n.lote AS lote_fin, n.recibido AS hasta
+FROM held h LEFT JOIN ok n ON n.producto_id = h.producto_id AND n.lote = (
+    SELECT min(o.lote) FROM ok o WHERE o.producto_id = h.producto_id AND (h.lote IS NULL OR o.lote > h.lote))
+"""
+
+
+def product_history(spark: SparkSession, tables_dir: str, table: str = "productos_historial") -> DataFrame:
+    """Apply every queued product batch in order and keep each version with the time it held.
+
+    The rows without an end are the product table after all batches.  Rejected
+    batches and their reasons are published as ``<table>_rechazados``.
+    """
+    stored = read_table(spark, tables_dir, "productos").select(*PRODUCT_COLUMNS)
+    lotes = read_table(spark, tables_dir, "productos_lote")
+    publish(load.batch_problems(lotes, "lote", "producto_id"), f"{table}_rechazados")
+    return publish(load.batch_history(stored, lotes, "lote", "producto_id", "recibido"), table)
+
+
+def merge_customer_registrations(spark: SparkSession, tables_dir: str, table: str = "clientes_fusion") -> DataFrame:
+    """Add newly registered customers to the customer table, each person once.
+
+    Somebody known by name and address keeps the stored id.  Publishes the new
+    customer table as ``table`` and returns the id mapping, ``<table>_destinos``.
+    """
+    customers = read_table(spark, tables_dir, "clientes").select(*CLIENTES.columns)
+    mapping, new = clusters.merge_registrations(customers, read_table(spark, tables_dir, "clientes_altas"))
+    mapping = publish(mapping, f"{table}_destinos")
+    publish(customers.unionByName(new), table)
+    return mapping
+
+
 def create_tables(spark: SparkSession, tables_dir: str, prefix: str = "") -> DataFrame:
     """Create the three typed tables when absent, from the stored rows; idempotent.
 

@@ -185,3 +185,15 @@ def assign_serial_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer ids that share an e-mail address directly or through a chain."""
     return clusters.duplicate_clusters(read_table(spark, tables_dir, "clientes"))
+
+
+def customer_duplicate_clusters_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids whose name and address agree, directly or through a chain.
+
+    Stored customers and new registrations count together; case, white space
+    and the Unicode form of a spelling don't matter, accents and punctuation do.
+    """
+    columns = ["cliente_id", "nombre", "direccion"]
+    people = read_table(spark, tables_dir, "clientes").select(*columns).union(
+        read_table(spark, tables_dir, "clientes_altas").select(*columns))
+    return clusters.shared_key_groups(clusters.person_links(people))

@@ -120,8 +120,8 @@ def _amount(s: Column, sep: Column) -> Column:
     )
 
 
-def typed_sales(lines: DataFrame) -> DataFrame:
-    """(archivo_id, linea, six sales columns, valido) from tokenised lines."""
+def typed_sales(lines: DataFrame, *keep: str) -> DataFrame:
+    """(archivo_id, linea, six sales columns, valido) from tokenised lines, and the columns to ``keep``."""
     sep = F.col("separador")
     parsed = {
         "venta_id": lambda s: _whole(s, "bigint"),
@@ -140,7 +140,7 @@ def typed_sales(lines: DataFrame) -> DataFrame:
     valido = F.col("bien_formada")
     for ok in oks:
         valido = valido & ok
-    return lines.select("archivo_id", "linea", *cols, valido.alias("valido"))
+    return lines.select("archivo_id", "linea", *cols, valido.alias("valido"), *keep)
 
 
 ship_with_tasks(__name__)
