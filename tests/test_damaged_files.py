@@ -109,7 +109,8 @@ def test_long_chains_of_customers_are_one_group(spark):
 
 
 def test_busy_customers_can_be_split(spark):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    # So few rows would be merged into one map task between the joins, which leaves nothing to split.
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
                 "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
     before = {k: spark.conf.get(k) for k in settings}
     sales = spark.range(40_000).repartition(8).select(
