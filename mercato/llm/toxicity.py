@@ -52,25 +52,27 @@ def letter_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distinct, at = np.unique(grams, return_inverse=True)
-    return distinct, np.stack([np.bincount(at, c, len(distinct)) for c in counts.T], 1).reshape(-1, 2)
+    return distinct, np.stack([np.bincount(at, c, len(distinct)) for c in counts.T], 1)
 
 
 def gram_counts(texts: DataFrame) -> DataFrame:
-    """(gram, toxic, ordinary): how often each class of ``texts`` (text, label) has each gram."""
+    """How often each class of ``texts`` (text, label, held) has each gram: toxic, ordinary, and both without held rows."""
+    names = ["toxic", "ordinary", "toxic_unheld", "ordinary_unheld"]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts = np.zeros(0, np.uint64), np.zeros((0, 2))
+        grams, counts = np.zeros(0, np.uint64), np.zeros((0, len(names)))
         for batch in batches:
-            rows, labels = batch["text"].to_pylist(), batch["label"].to_numpy()
+            rows, toxic = batch["text"].to_pylist(), batch["label"].to_numpy().astype(float)
+            unheld = 1.0 - batch["held"].to_numpy(zero_copy_only=False)
+            kinds = np.stack([toxic, 1 - toxic, toxic * unheld, (1 - toxic) * unheld], 1)
             for begin, end in slices(rows):
                 found, begins = letter_grams(rows[begin:end])
-                toxic = np.repeat(labels[begin:end], np.diff(begins)).astype(float)
-                found, n = _summed(found, np.stack([toxic, 1 - toxic], 1))
+                found, n = _summed(found, np.repeat(kinds[begin:end], np.diff(begins), axis=0))
                 grams, counts = _summed(np.concatenate([grams, found]), np.concatenate([counts, n]))
-        yield pa.RecordBatch.from_pydict({
-            "gram": grams.astype(np.int64), "toxic": counts[:, 0].astype(np.int64), "ordinary": counts[:, 1].astype(np.int64)})
+        yield pa.RecordBatch.from_pydict({"gram": grams.astype(np.int64)} | dict(zip(names, counts.T.astype(np.int64))))
 
-    found = texts.select("text", "label").mapInArrow(count, "gram long, toxic long, ordinary long")
-    return found.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    found = texts.select("text", "label", "held").mapInArrow(count, ", ".join(f"{c} long" for c in ["gram", *names]))
+    return found.groupBy("gram").agg(*(F.sum(c).alias(c) for c in names))
 
 
 def log_ratios(counts: DataFrame) -> DataFrame:
@@ -133,27 +135,32 @@ def evidence(texts: list[str | None], marks: np.ndarray, ratios: np.ndarray) ->
 def toxicity_scorer(texts: DataFrame, calibration_rows: int = 20_000) -> Callable[[str], Column]:
     """Learn from ``texts`` (doc_id, text, label: 1 toxic, 0 not); returns a function from a text column to its score.
 
-    Counts cover three quarters of the rows.  The curve is fitted on at most
-    ``calibration_rows`` of the others, the first by hash of their ids.  Without rows of both
-    labels nothing is known, and every score is 0.  NULL and empty texts count
-    as ordinary unless the labels say otherwise.
+    The curve needs texts that its model has not seen, so about ``calibration_rows``
+    rows, a quarter of them at most, are held back from a first model.  The
+    model that scores then counts all rows.  Without rows of both labels nothing
+    is known, and every score is 0.  NULL and empty texts count as ordinary
+    unless the labels say otherwise.
     """
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(4))
     texts = texts.select("doc_id", "text", "label")
-    marks, ratios = _model(log_ratios(staged(gram_counts(texts.where(part > 0)), "gram-counts")))
+    share = min(0.25, calibration_rows / max(texts.count(), 1))
+    texts = texts.withColumn("held", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    counts = staged(gram_counts(texts), "gram-counts")
+    unheld = counts.select("gram", F.col("toxic_unheld").alias("toxic"), F.col("ordinary_unheld").alias("ordinary"))
+    first = _model(log_ratios(unheld.where("toxic + ordinary > 0")))
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def measured(column: pd.Series) -> pd.Series:
-        return pd.Series(list(evidence(column.tolist(), marks, ratios)))
+        return pd.Series(list(evidence(column.tolist(), *first)))
 
-    rest = texts.where(part == 0).select(F.xxhash64("doc_id", F.lit(1)).alias("at"), "label", measured("text").alias("x"))
-    rows = rest.orderBy("at", "x", "label").limit(calibration_rows).collect()
+    rows = texts.where("held").select("label", measured("text").alias("x")).collect()
+    rows.sort(key=lambda r: (r.x, r.label))
     y = np.array([r.label for r in rows])
     if len(set(y.tolist())) < 2:
         return lambda column: F.lit(0.0)
     x = np.array([r.x for r in rows])
     scale = x.std(axis=0) + 1e-9
     w = fit_logistic(x / scale, y)
+    marks, ratios = _model(log_ratios(counts.select("gram", "toxic", "ordinary")))
 
     @F.pandas_udf(T.DoubleType())
     def score(column: pd.Series) -> pd.Series:
