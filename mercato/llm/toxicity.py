@@ -17,18 +17,20 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.llm.text import FOLD, mix, slices
+from mercato.llm.text import FOLD, slices
 from mercato.llm.work import fit_logistic, fold, labelled, staged
 from mercato.sources.tables import read_table
 
 ORDER = 6  # bytes, the predicted one included
-SLOTS = 21  # bits: the model that each task holds has 2**SLOTS entries of 8 bytes
+PART_GRAMS = 1 << 22  # a task holds this many grams of the model at a time, in up to 16 bytes each
 PASSAGE = 48  # letters
 DISCOUNT = 0.75
+PRIME = 1_000_003  # deals grams out to the parts of a model
 
 
 def letter_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +78,7 @@ def gram_counts(texts: DataFrame) -> DataFrame:
 
 
 def log_ratios(counts: DataFrame) -> DataFrame:
-    """(gram, n, ratio): log of the gram's last byte's probability in toxic over that in ordinary texts."""
+    """(gram, ratio): log of the gram's last byte's probability in toxic over that in ordinary texts."""
     before = F.shiftright("gram", 8)
     shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (ORDER - 1)) - 1))
     counts = counts.select("*", before.alias("context"), shorter.alias("shorter"), F.shiftright(shorter, 8).alias("short_context"))
@@ -92,36 +94,85 @@ def log_ratios(counts: DataFrame) -> DataFrame:
         own = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"{c}_kinds") * shared
         return F.log(F.when(F.col(f"{c}_all") > 0, own / F.greatest(F.col(f"{c}_all"), F.lit(1))).otherwise(shared))
 
-    return rows.select("gram", (F.col("toxic") + F.col("ordinary")).alias("n"), (likelihood("toxic") - likelihood("ordinary")).alias("ratio"))
-
-
-def _places(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A gram's slot in the model, and the mark that tells it from others there."""
-    spread = mix(grams + np.uint64(1))
-    return (spread & np.uint64((1 << SLOTS) - 1)).astype(np.int64), (spread >> np.uint64(32)).astype(np.uint32)
-
+    return rows.select("gram", (likelihood("toxic") - likelihood("ordinary")).alias("ratio"))
+
+
+def _spread(grams: np.ndarray) -> np.ndarray:
+    """Another number below 2**48 for each gram, never the same for two."""
+    low = np.uint64((1 << 8 * ORDER) - 1)
+    for times in (0x9E3779B97F4B, 0xBF58476D1CE5):
+        grams = grams * np.uint64(times) & low
+        grams ^= grams >> np.uint64(4 * ORDER)
+    return grams
+
+
+def _places(grams: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """A gram's bucket among 2**bits, and the mark that tells it from all others there."""
+    spread, rest = _spread(grams), 8 * ORDER - bits
+    return (spread >> np.uint64(rest)).astype(np.int64), (spread & np.uint64((1 << rest) - 1)).astype(np.uint32)
+
+
+def gram_table(grams: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(begins, marks, ratios): the grams by bucket, and where each bucket begins; there are more buckets than grams."""
+    bits = max(8 * ORDER - 32, len(grams).bit_length())
+    order = np.argsort(_spread(grams))
+    buckets, marks = _places(grams[order], bits)
+    begins = np.concatenate([[0], np.cumsum(np.bincount(buckets, minlength=1 << bits))]).astype(np.int32)
+    return begins, np.append(marks, np.uint32(0)), np.append(ratios[order], 0).astype(np.float32)
+
+
+def gram_ratios(grams: np.ndarray, table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """Each gram's ratio in a table, 0 if it is not there."""
+    begins, marks, ratios = table
+    buckets, own = _places(grams, len(begins).bit_length() - 1)
+    at, ends = begins[buckets], begins[buckets + 1]
+    found = (marks[at] == own) & (at < ends)
+    out = np.where(found, ratios[at], np.float32(0))
+    left = np.flatnonzero(~found & (at + 1 < ends))
+    while len(left):
+        at[left] += 1
+        found = marks[at[left]] == own[left]
+        out[left[found]] = ratios[at[left[found]]]
+        left = left[~found & (at[left] + 1 < ends[left])]
+    return out
 
-def _model(ratios: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """(marks, ratios) by slot; of grams that meet in a slot the most frequent stays, the others say nothing."""
-    @F.pandas_udf(T.LongType())
-    def slot(grams: pd.Series) -> pd.Series:
-        return pd.Series(_places(grams.to_numpy().astype(np.uint64))[0])
 
-    best = ratios.groupBy(slot("gram").alias("slot")).agg(F.max(F.struct("n", "gram", "ratio")).alias("best"))
-    found = best.select("best.gram", "best.ratio").toPandas()
-    marks, values = np.zeros(1 << SLOTS, np.uint32), np.zeros(1 << SLOTS, np.float32)
-    at, own = _places(found["gram"].to_numpy().astype(np.uint64))
-    marks[at], values[at] = own, found["ratio"]
-    return marks, values
+def gram_model(ratios: DataFrame, part_grams: int = PART_GRAMS) -> list[Broadcast]:
+    """Tables of all grams of ``ratios`` (gram, ratio), in as many parts as keep each near ``part_grams``."""
+    ratios = staged(ratios.select("gram", "ratio"), "gram-ratios")
+    parts = ratios.count() // part_grams + 1
+    model = []
+    for part in range(parts):
+        own = ratios.where(F.col("gram") % PRIME % parts == part).toArrow()
+        table = gram_table(own["gram"].to_numpy().astype(np.uint64), own["ratio"].to_numpy())
+        model.append(ratios.sparkSession.sparkContext.broadcast(table))
+    return model
+
+
+def _table(part: Broadcast) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A part's table, read anew: ``value`` would keep each part that the task has used in memory."""
+    path = getattr(part, "_path", None)
+    return part.load_from_path(path) if path else part.value
+
+
+def _ratios(grams: np.ndarray, model: list[Broadcast]) -> np.ndarray:
+    if len(model) == 1:
+        return gram_ratios(grams, model[0].value)
+    out = np.zeros(len(grams), np.float32)
+    parts = grams % np.uint64(PRIME) % np.uint64(len(model))
+    for k, part in enumerate(model):
+        own = np.flatnonzero(parts == k)
+        out[own] = gram_ratios(grams[own], _table(part))
+    return out
 
 
-def evidence(texts: list[str | None], marks: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+def evidence(texts: list[str | None], model: list[Broadcast]) -> np.ndarray:
     """Per text: the log-likelihood difference per letter, and the highest sum over a passage."""
     out = np.zeros((len(texts), 2))
-    for begin, end in slices(texts):
+    # Each slice reads every part of the model once, so slices are larger where there are several.
+    for begin, end in slices(texts, 1 << 20 if len(model) == 1 else 1 << 22):
         grams, begins = letter_grams(texts[begin:end])
-        at, own = _places(grams)
-        total = np.concatenate([[0.0], np.cumsum(np.where(marks[at] == own, ratios[at], 0), dtype=np.float64)])
+        total = np.concatenate([[0.0], np.cumsum(_ratios(grams, model), dtype=np.float64)])
         lengths = np.diff(begins)
         some = lengths > 0
         first = np.repeat(begins[:-1], lengths)
@@ -146,11 +197,11 @@ def toxicity_scorer(texts: DataFrame, calibration_rows: int = 20_000) -> Callabl
     texts = texts.withColumn("held", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     counts = staged(gram_counts(texts), "gram-counts")
     unheld = counts.select("gram", F.col("toxic_unheld").alias("toxic"), F.col("ordinary_unheld").alias("ordinary"))
-    first = _model(log_ratios(unheld.where("toxic + ordinary > 0")))
+    first = gram_model(log_ratios(unheld.where("toxic + ordinary > 0")))
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def measured(column: pd.Series) -> pd.Series:
-        return pd.Series(list(evidence(column.tolist(), *first)))
+        return pd.Series(list(evidence(column.tolist(), first)))
 
     rows = texts.where("held").select("label", measured("text").alias("x")).collect()
     rows.sort(key=lambda r: (r.x, r.label))
@@ -160,11 +211,11 @@ def toxicity_scorer(texts: DataFrame, calibration_rows: int = 20_000) -> Callabl
     x = np.array([r.x for r in rows])
     scale = x.std(axis=0) + 1e-9
     w = fit_logistic(x / scale, y)
-    marks, ratios = _model(log_ratios(counts.select("gram", "toxic", "ordinary")))
+    model = gram_model(log_ratios(counts.select("gram", "toxic", "ordinary")))
 
     @F.pandas_udf(T.DoubleType())
     def score(column: pd.Series) -> pd.Series:
-        z = evidence(column.tolist(), marks, ratios) / scale @ w[:-1] + w[-1]
+        z = evidence(column.tolist(), model) / scale @ w[:-1] + w[-1]
         return pd.Series(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
     return score

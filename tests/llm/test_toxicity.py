@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from mercato.llm.toxicity import toxicity_scorer
+from mercato.llm.toxicity import evidence, gram_model, letter_grams, toxicity_scorer
 
 
 def test_every_labelled_text_teaches(spark):
@@ -15,3 +16,24 @@ def test_every_labelled_text_teaches(spark):
     asked = spark.createDataFrame([(w,) for w in words], "text string")
     assert asked.where(score("text") < 0.9).count() == 0
     assert texts.where("label = 0").where(score(F.col("text")) > 0.1).count() == 0
+
+
+def test_model_keeps_every_gram(spark):
+    rng = np.random.default_rng(5)
+    letters = rng.integers(97, 123, (60_000, 6), dtype=np.uint8)
+    texts = [w.tobytes().decode() for w in letters]
+    grams = np.unique(letter_grams(texts)[0])
+    ratios = rng.normal(size=len(grams)).astype(np.float32)
+    rows = spark.createDataFrame(list(zip(grams.astype(np.int64).tolist(), ratios.tolist())), "gram long, ratio double")
+    asked = texts[:5_000] + ["unseen 0123456789", "", None]
+    expected = []
+    for text in asked:
+        own = letter_grams([text])[0]
+        at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
+        expected.append(np.where(grams[at] == own, ratios[at], 0).sum() / max(len(own), 1))
+    for part_grams in (1 << 22, 50_000):
+        model = gram_model(rows, part_grams)
+        assert len(model) == len(grams) // part_grams + 1
+        assert sum(len(part.value[1]) - 1 for part in model) == len(grams)
+        assert np.allclose(evidence(asked, model)[:, 0], expected, atol=1e-5)
+    assert not evidence(asked, gram_model(rows.limit(0))).any()
