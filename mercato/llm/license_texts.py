@@ -1,4 +1,9 @@
-"""Texts of common short licences, by SPDX identifier, without copyright lines."""
+"""Texts of common licences, by SPDX identifier: short ones here, whole long ones in ``license_files``.
+
+The GNU licences are named without "only" or "or later", which their texts leave open.
+"""
+
+from importlib.resources import files
 
 _MIT_NOTICE = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT \
 LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
@@ -52,3 +57,28 @@ hereby granted.
 derived from this software without specific prior written permission.
 {_BSD_END}""",
 }
+
+#: Lines that often stand above the short texts.
+LICENSE_TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)", "Zero-Clause BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "The 2-Clause BSD License", "Simplified BSD License", "BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "The 3-Clause BSD License", "New BSD License", "BSD License"],
+}
+
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def whole_licenses() -> list[tuple[str, str]]:
+    """(identifier, text) of the stored licence files."""
+    found = [f for f in files("mercato.llm").joinpath("license_files").iterdir() if f.name.endswith(".txt")]
+    return sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in found)
+
+
+def license_wordings() -> list[tuple[str, str]]:
+    """(identifier, text) of all texts: short ones with and without a title, long ones with and without their appendix."""
+    short = [(name, f"{title}\n\n{text}") for name, text in LICENSE_TEXTS.items() for title in ["", *LICENSE_TITLES[name]]]
+    long = whole_licenses()
+    ends = [(name, text.partition(_END)[0] + end) for name, text in long if _END in text for end in ("", _END)]
+    return short + long + ends

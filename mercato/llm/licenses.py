@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.license_texts import LICENSE_TEXTS
+from mercato.llm.license_texts import license_wordings
 
 #: Lines that name a copyright holder, and lines that only reserve rights.
 COPYRIGHT_LINE = r"(?m)^[^a-z\n]*(?:copyright\s*(?:\(c\)|©|[0-9<\[{]|by\b)|\(c\)|©|all rights reserved[^a-z\n]*$)[^\n]*$"
@@ -50,4 +50,4 @@ def scan_licenses(documents: DataFrame, licenses: DataFrame) -> DataFrame:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The licence texts that come with the library, as ``scan_licenses`` takes them."""
-    return spark.createDataFrame(list(LICENSE_TEXTS.items()), "license_id string, text string")
+    return spark.createDataFrame(license_wordings(), "license_id string, text string")

@@ -1,7 +1,7 @@
 import datetime as dt
 import random
 
-from mercato.llm.license_texts import LICENSE_TEXTS
+from mercato.llm.license_texts import LICENSE_TEXTS, license_wordings, whole_licenses
 from mercato.llm.licenses import known_licenses, scan_licenses
 from mercato.llm.url_lists import judge_captures, list_intervals
 
@@ -22,6 +22,22 @@ def test_licences_are_known_by_their_words(spark):
     assert scan_licenses(documents.limit(0), known_licenses(spark)).count() == 0
 
 
+def test_titled_and_long_licences(spark):
+    whole = dict(whole_licenses())
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(whole)
+    holder = "Copyright (c) 2021, Some Body\nAll rights reserved.\n\n"
+    texts = [
+        ("MIT", f"MIT License\n\n{holder}{LICENSE_TEXTS['MIT']}"), ("MIT", f"The MIT License (MIT)\n\n{holder}{LICENSE_TEXTS['MIT']}"),
+        ("BSD-3-Clause", f"BSD 3-Clause License\n\n{holder}{LICENSE_TEXTS['BSD-3-Clause']}"),
+        ("Apache-2.0", whole["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2021 Some Body")),
+        ("Apache-2.0", whole["Apache-2.0"].split("   APPENDIX")[0]), ("GPL-3.0", whole["GPL-3.0"].replace("\n", "\r\n")),
+        (None, whole["GPL-3.0"][:9000]), (None, "MIT License"), *license_wordings(),
+    ]
+    documents = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.license_id for r in scan_licenses(documents, known_licenses(spark)).collect()}
+    assert found == {k: name for k, (name, _) in enumerate(texts)}
+
+
 def test_lists_as_of_the_fetch(spark):
     rng = random.Random(2)
     start = dt.date(2023, 11, 20)
