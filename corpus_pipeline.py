@@ -31,8 +31,12 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep of each group of near-duplicates the document with the smallest id."""
-    return docs.join(near_texts(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep of each group of near-duplicates the document with the smallest id, once if its row is repeated."""
+    left = docs.join(near_texts(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Only rows with a repeated id are compared, so that the other texts are not shuffled for it.
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

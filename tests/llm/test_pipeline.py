@@ -21,6 +21,14 @@ def test_stages_filter_and_pack(spark, sf001):
     assert pieces.select("doc_id").distinct().count() == left["decontamination"]
 
 
+def test_repeated_rows_stay_once(spark):
+    one, two = "one two three four five six seven", "a text of quite other words than that"
+    rows = [(1, one), (1, one), (2, one), (3, two), (3, two), (4, "alone here"), (None, two), (None, two)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, two), (0, two), (1, one), (3, two), (4, "alone here")]
+
+
 def test_empty_tables(spark, sf001, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(os.path.join(tmp_path, f"{name}.parquet"))
