@@ -2,7 +2,6 @@ import hashlib
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from mercato.llm import fill_middle as fm
 
