@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.cuckoo import CuckooFilter
-from mercato.llm.work import staged
+from mercato.llm.work import join_classes, small_batches, staged
 from mercato.sources.tables import read_table
 
 #: White space that is not a single space already.
@@ -61,7 +61,7 @@ def _signed(documents: DataFrame, buckets: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(digests, pa.binary()), pa.array(dealt.astype(np.int32))], ["doc_id", "digest", "bucket"])
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = small_batches(documents).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return rows.mapInArrow(sign, "doc_id long, digest binary, bucket int")
 
 
@@ -178,10 +178,7 @@ def copy_groups(index: CopyIndex) -> DataFrame:
     """
     classes = index.state.where(F.col("digest").isNotNull()).select("digest", F.col("doc_id").alias("keep_id"), F.col("copies").alias("group_size"))
     rows = index.documents.select("doc_id", "digest")
-    # At most a thousand texts can each make up a thousandth of all rows.  They are
-    # joined by broadcast, so that none of them fills a task.
-    busy = F.broadcast(classes.where(F.col("group_size") > F.lit(max(rows.count() // 1000, 1))))
-    joined = rows.join(busy, "digest").union(rows.join(busy.select("digest"), "digest", "left_anti").join(classes, "digest"))
+    joined = join_classes(rows, classes, ["digest"], "group_size")
     return joined.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
 
 

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.llm.work import small_batches
 from mercato.sources.tables import read_table
 
 MARKS = ("<P>", "<S>", "<M>")
@@ -156,7 +157,7 @@ def fill_middle(documents: DataFrame, seed: int = 1, moved_percent: int = 90, su
         marked = marked | F.contains("text", F.lit(mark))
     cuts = [draw[k] % (F.col("n") + 1) for k in (0, 1)]
     rows = (
-        documents.select("doc_id", text.alias("text"), drawn.alias("drawn"))
+        small_batches(documents).select("doc_id", text.alias("text"), drawn.alias("drawn"))
         .withColumn("n", F.char_length("text").cast("long"))
         .select("doc_id", "n", F.when((F.col("n") == 0) | marked | (draw[2] % 100 >= moved_percent), "plain")
                 .when(draw[3] % 100 < suffix_first_percent, "spm").otherwise("psm").alias("form"),

@@ -27,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 
 from mercato.llm.text import slices
 from mercato.llm.tokens import PieceEncoder
-from mercato.llm.work import staged
+from mercato.llm.work import small_batches, staged
 from mercato.sources.tables import read_table
 
 _END = 1 << 62
@@ -175,7 +175,7 @@ def align_tokens(documents: DataFrame, vocabulary_file: str, model_file: str) ->
                 columns = zip(*([x.astype("<u4").tobytes() for x in row] for row in align(texts[begin:end], *sides)))
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][begin:end], *(pa.array(c, pa.binary()) for c in columns)], names)
 
-    rows = documents.select("doc_id", "text")
+    rows = small_batches(documents).select("doc_id", "text")
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, " + ", ".join(f"{n} binary" for n in names[1:]))
 
 
@@ -231,7 +231,7 @@ def alignment_summary(aligned: DataFrame) -> DataFrame:
     count_sum adds up how often each link occurs in all rows.  ``groups`` is the
     binary form of :func:`group_text`.
     """
-    counts = link_counts(aligned).toArrow()  # bounded by the vocabularies, see above
+    counts = link_counts(small_batches(aligned)).toArrow()  # bounded by the vocabularies, see above
     kinds, n = counts["link"].to_numpy().astype(np.uint64), counts["n"].to_numpy()
     order = np.argsort(kinds)
     kinds, n = kinds[order], n[order]

@@ -26,6 +26,23 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df``, with its session set to send Python workers a few megabytes of rows at a time, however long texts are."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4MB")
+    return df
+
+
+def join_classes(rows: DataFrame, classes: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """Join each row to its class; ``size`` is the column of ``classes`` that counts the class's rows.
+
+    Both sides are read twice, so they should be stored or cheap.  At most a
+    thousand classes can each have a thousandth of all rows.  They are joined by
+    broadcast, so that none of them fills a task.
+    """
+    busy = F.broadcast(classes.where(F.col(size) > F.lit(max(rows.count() // 1000, 1))))
+    return rows.join(busy, keys).union(rows.join(busy.select(*keys), keys, "left_anti").join(classes, keys))
+
+
 def labelled(documents: DataFrame, labels: DataFrame, column: str, broadcast_rows: int = 2_000_000) -> DataFrame:
     """(doc_id, text, label) of the documents that ``labels`` gives a 0 or 1 in ``column``.
 

@@ -37,3 +37,21 @@ def test_equals_brute_force(spark, pivots):
 
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_rows_with_the_same_id_stay_apart(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (1, [0.0, 1.0]), (2, [0.0, 2.0]), (None, [3.0, 0.1]), (None, None)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((str(r.vec_id), r.n_links, r.component_id, r.kept) for r in got) == [
+        ("1", 1, 1, True), ("1", 2, 1, True), ("1", 2, 1, True), ("2", 2, 1, False), ("None", 0, None, True), ("None", 1, 1, False)]
+
+
+@pytest.mark.parametrize("blocks", [(64, 4.0), (1000, 99.0), (50, 99.0)])
+def test_evenly_spread_vectors_in_blocks(spark, blocks):
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(260, 32))
+    points = np.concatenate([points, points[:130] + rng.normal(size=(130, 32)) * 0.2, np.repeat(points[:1], 60, 0) + rng.normal(size=(60, 32)) * 0.1])
+    rows = list(enumerate(points.tolist()))
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(df, cell_rows=40, block_rows=blocks[0], max_cells=blocks[1]).collect()}
+    assert got == brute_force(rows, 0.95)
