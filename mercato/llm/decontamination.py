@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.text import FOLD
+from mercato.llm.work import small_batches
 from mercato.sources.tables import read_table
 
 WINDOW = 10
@@ -62,7 +63,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, part_chars: int =
     sized = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").where(F.col("text").isNotNull())
     chars = sized.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = int(chars // part_chars) + 1
-    state = documents.select("doc_id", "text", F.array().cast("array<string>").alias("items"), F.array().cast("array<long>").alias("hits"))
+    state = small_batches(documents).select("doc_id", "text", F.array().cast("array<string>").alias("items"), F.array().cast("array<long>").alias("hits"))
     for part in range(parts):
         own = sized.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part) if parts > 1 else sized
         state = _scan(state, [tuple(r) for r in own.distinct().collect()], last=part == parts - 1)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.llm.text import slices, word_hashes
-from mercato.llm.work import fit_logistic
+from mercato.llm.work import fit_logistic, small_batches
 from mercato.sources.tables import read_table
 
 TRIPLES = 256  # hashed letter triples
@@ -111,7 +111,7 @@ def quality_scorer(documents: DataFrame, labels: DataFrame, labelled_rows: int =
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(labelled_rows)
     pool = documents.select("doc_id", F.lit(None).cast("int").alias("quality")).orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(pool_rows)
     # At most labelled_rows + pool_rows small rows, so no text is shuffled for them.
-    chosen = documents.select("doc_id", "text", "source", "lang").join(F.broadcast(known.union(pool)), "doc_id")
+    chosen = small_batches(documents).select("doc_id", "text", "source", "lang").join(F.broadcast(known.union(pool)), "doc_id")
     rows = chosen.select(F.xxhash64("doc_id", F.lit(2)).alias("at"), "quality", features("text", "source", "lang").alias("x")).collect()
     rows.sort(key=lambda r: (r.at, r.x))
     y = np.array([r.quality for r in rows if r.quality is not None])

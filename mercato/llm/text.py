@@ -17,6 +17,7 @@ FOLD = bytes(
 )
 _FOLD = np.frombuffer(FOLD, np.uint8).astype(np.uint64)
 _BASE = 0x9E3779B97F4A7C15
+_KEPT = 1 << 20  # powers kept between calls; a longer text computes its own
 _powers = np.ones(1, np.uint64)
 _inverse = np.ones(1, np.uint64)
 
@@ -30,13 +31,18 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def _scales(n: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers, _inverse
-    if len(_powers) < n:
-        def powers(base: int) -> np.ndarray:
-            steps = np.full(n, base, np.uint64)
-            steps[0] = 1
-            return np.multiply.accumulate(steps)
-        _powers, _inverse = powers(_BASE), powers(pow(_BASE, -1, 1 << 64))
-    return _powers, _inverse
+    if len(_powers) >= n:
+        return _powers, _inverse
+
+    def powers(base: int) -> np.ndarray:
+        steps = np.full(n, base, np.uint64)
+        steps[0] = 1
+        return np.multiply.accumulate(steps)
+
+    found = powers(_BASE), powers(pow(_BASE, -1, 1 << 64))
+    if n <= _KEPT:
+        _powers, _inverse = found
+    return found
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -76,7 +82,7 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray
     return mix(out), begins
 
 
-def slices(texts: Sequence[str | None], chars: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def slices(texts: Sequence[str | None], chars: int = 1 << 18) -> Iterator[tuple[int, int]]:
     """Ranges of neighbouring texts of about ``chars`` characters in all; a longer text stands alone."""
     begin = size = 0
     for at, text in enumerate(texts):

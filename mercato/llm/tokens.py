@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from mercato.llm.text import slices, span_hashes
+from mercato.llm.work import small_batches
 
 _SLOTS = 21  # bits: pieces that a worker remembers, 14 bytes each besides their ids
 _POOL = 1 << 24  # ids kept for them
@@ -138,7 +139,7 @@ def token_ids(documents: DataFrame, vocabulary_file: str, end_id: int, keep: tup
     vocabulary = Path(vocabulary_file).read_text(encoding="utf-8")
     width = id_width(Tokenizer.from_str(vocabulary).get_vocab_size())
     end = end_id.to_bytes(width, "little")
-    rows = documents.select(*keep, "text")
+    rows = small_batches(documents).select(*keep, "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.llm.text import FOLD, slices
-from mercato.llm.work import fit_logistic, fold, labelled, staged
+from mercato.llm.work import fit_logistic, fold, labelled, small_batches, staged
 from mercato.sources.tables import read_table
 
 ORDER = 6  # bytes, the predicted one included
@@ -170,7 +170,7 @@ def evidence(texts: list[str | None], model: list[Broadcast]) -> np.ndarray:
     """Per text: the log-likelihood difference per letter, and the highest sum over a passage."""
     out = np.zeros((len(texts), 2))
     # Each slice reads every part of the model once, so slices are larger where there are several.
-    for begin, end in slices(texts, 1 << 20 if len(model) == 1 else 1 << 22):
+    for begin, end in slices(texts, 1 << 18 if len(model) == 1 else 1 << 22):
         grams, begins = letter_grams(texts[begin:end])
         total = np.concatenate([[0.0], np.cumsum(_ratios(grams, model), dtype=np.float64)])
         lengths = np.diff(begins)
@@ -192,7 +192,7 @@ def toxicity_scorer(texts: DataFrame, calibration_rows: int = 20_000) -> Callabl
     is known, and every score is 0.  NULL and empty texts count as ordinary
     unless the labels say otherwise.
     """
-    texts = texts.select("doc_id", "text", "label")
+    texts = small_batches(texts).select("doc_id", "text", "label")
     share = min(0.25, calibration_rows / max(texts.count(), 1))
     texts = texts.withColumn("held", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     counts = staged(gram_counts(texts), "gram-counts")
@@ -204,6 +204,8 @@ def toxicity_scorer(texts: DataFrame, calibration_rows: int = 20_000) -> Callabl
         return pd.Series(list(evidence(column.tolist(), first)))
 
     rows = texts.where("held").select("label", measured("text").alias("x")).collect()
+    for part in first:
+        part.destroy()
     rows.sort(key=lambda r: (r.x, r.label))
     y = np.array([r.label for r in rows])
     if len(set(y.tolist())) < 2:
