@@ -115,6 +115,12 @@ def revenue_by_name(joined: DataFrame, name: str, out: str) -> DataFrame:
     )
 
 
+def top_name(revenue: DataFrame, name: str, out: str, amount: str) -> DataFrame:
+    """The name with the largest amount (``monto``), ties to the smallest name; one row of NULLs if there is none."""
+    return revenue.agg(F.min(F.struct((-F.col("monto")).alias("neg"), F.col(name).alias("name"))).alias("top")).select(
+        F.col("top.name").alias(out), (-F.col("top.neg")).cast("decimal(22,2)").alias(amount))
+
+
 def report_metrics(ventas: DataFrame, clientes: DataFrame, productos: DataFrame,
                    by: dict[str, Column] | None = None, where: Column | None = None) -> DataFrame:
     """Pre-aggregate, join and compute the report numbers per group."""

@@ -281,25 +281,19 @@ SELECT t.cliente AS cliente_top, t.monto AS monto_cliente FROM (SELECT 1) one LE
 """
 
 
-def _metric_row(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The unfiltered one-row aggregate of the report numbers."""
+def _joined_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     ventas, clientes, productos = sales_tables(spark, tables_dir)
-    return metrics.report_metrics(ventas, clientes, productos)
+    return metrics.joined_pair_sums(metrics.pair_sums(ventas), clientes, productos)
 
 
 def total_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum of stored amounts over the report's joined sales (0.00 when none)."""
-    return _metric_row(spark, tables_dir).select("total")
+    return _joined_pairs(spark, tables_dir).agg(F.coalesce(F.sum("monto"), F.lit(0)).cast("decimal(22,2)").alias("total"))
 
 
 def sales_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of joined sales in the detected period."""
-    return _metric_row(spark, tables_dir).select("registros")
-
-
-def _joined_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ventas, clientes, productos = sales_tables(spark, tables_dir)
-    return metrics.joined_pair_sums(metrics.pair_sums(ventas), clientes, productos)
+    return _joined_pairs(spark, tables_dir).agg(F.coalesce(F.sum("filas"), F.lit(0)).cast("bigint").alias("registros"))
 
 
 def revenue_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,12 +308,12 @@ def revenue_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best product name by stored amount, ties to the smallest name."""
-    return _metric_row(spark, tables_dir).select("producto_top", "monto_producto")
+    return metrics.top_name(revenue_by_product(spark, tables_dir), "producto", "producto_top", "monto_producto")
 
 
 def top_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best customer name by stored amount, ties to the smallest name."""
-    return _metric_row(spark, tables_dir).select("cliente_top", "monto_cliente")
+    return metrics.top_name(revenue_by_customer(spark, tables_dir), "cliente", "cliente_top", "monto_cliente")
 
 
 def _metrics_sql(extra_where: str = "", bounds: str = PERIOD) -> str:

@@ -7,13 +7,15 @@ loaded (see :mod:`mercato.sources.files`).
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.schema import CONTRACTS, LOAD_ORDER, VENTAS
-from mercato.sinks.tables import append_rows, publish
+from mercato.session import fresh_location
+from mercato.sinks.tables import append_rows, publish, switch, table_root
 from mercato.sources import cells as C
 from mercato.sources import csv_files, files as FS, xlsx
 from mercato.sources.tables import read_table
@@ -189,6 +191,31 @@ def sheet_audit(workbooks: DataFrame, decoded: DataFrame, table: str = "auditori
         F.coalesce("error", "dano").alias("error")), table)
 
 
+AUDIT = "auditoria_cargas"
+
+
+def input_key(workbooks: DataFrame) -> str:
+    """A text that two sets of files share only if ids and contents are the same, in any order."""
+    hashes = [F.sum(F.xxhash64(F.lit(seed), "archivo_id", "contenido").cast("decimal(20,0)")) for seed in (1, 2)]
+    return "-".join(str(x) for x in workbooks.agg(F.count(F.lit(1)), *hashes).first())
+
+
+def _last_load(spark: SparkSession, names: dict[str, str], key: str) -> DataFrame | None:
+    """The audit of the latest load into these tables if it read the same files, else None."""
+    if not all(spark.catalog.tableExists(t) for t in (AUDIT, *names.values())):
+        return None
+    own = spark.table(AUDIT).where(F.col("destino") == ",".join(names.values()))
+    # A load adds one row per table, all with the same time.
+    last = own.where(F.col("cargado_en") == own.select(F.max("cargado_en")).scalar()).select("clave", *AUDIT_COLUMNS).collect()
+    if not last or {r.clave for r in last} != {key}:
+        return None
+    return spark.createDataFrame([tuple(r)[1:] for r in last], AUDIT_DDL)
+
+
+AUDIT_DDL = "tabla string, filas bigint, rechazadas bigint, estado string, completa boolean"
+AUDIT_COLUMNS = ("tabla", "filas", "rechazadas", "estado", "completa")
+
+
 def load_workbooks(spark: SparkSession, workbooks: DataFrame, seeds: dict[str, DataFrame],
                    names: dict[str, str] | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Load the three sheets of the given workbooks into published tables.
@@ -199,8 +226,16 @@ def load_workbooks(spark: SparkSession, workbooks: DataFrame, seeds: dict[str, D
     (seeded from ``seeds`` the first time).  A damaged sheet gives no rows, is
     named in ``auditoria_hojas``, and makes the load incomplete.  Returns the
     audit and the tables.
+
+    The audit is written last, with a key of the files.  If the latest load into
+    the same tables read the same files, nothing is read or written again; a load
+    that was cut off left no audit and is repeated whole.
     """
     names = names or {t: t for t in LOAD_ORDER}
+    key = input_key(workbooks)
+    known = _last_load(spark, names, key)
+    if known is not None:
+        return known, {t: spark.table(n) for t, n in names.items()}
     decoded = xlsx.decode_sheets(workbooks, list(LOAD_ORDER)).checkpoint()
     rows = decoded.where(F.col("error").isNull())
     sheets = sheet_audit(workbooks, decoded)
@@ -214,10 +249,12 @@ def load_workbooks(spark: SparkSession, workbooks: DataFrame, seeds: dict[str, D
             F.concat(F.transform("malos", lambda m: F.concat(F.lit("no_convierte:"), m)),
                      F.transform("largos", lambda m: F.concat(F.lit("muy_largo:"), m))).alias("motivos"))
         n_rejected = publish(rejected, f"{names[table]}_rechazadas").count()
-        final = _final_rows(table, t).checkpoint()
-        n = final.count()
+        location = fresh_location(table_root(spark, names[table]))
+        final = _final_rows(table, t)
+        final.write.parquet(location)
+        n = spark.read.schema(final.schema).parquet(location).count()
         if n > 0:
-            tables[table] = publish(final, names[table])
+            tables[table] = switch(spark, names[table], location)
             estado = "cargada"
         else:
             if spark.catalog.tableExists(names[table]):
@@ -227,10 +264,9 @@ def load_workbooks(spark: SparkSession, workbooks: DataFrame, seeds: dict[str, D
             estado = "omitida"
         audit_rows.append((table, n, n_rejected, estado))
     completa = all(r[3] == "cargada" for r in audit_rows) and not damaged
-    audit = spark.createDataFrame(
-        [(t, f, r, e, completa) for t, f, r, e in audit_rows],
-        "tabla string, filas bigint, rechazadas bigint, estado string, completa boolean")
-    append_rows(audit.withColumn("cargado_en", F.current_timestamp()), "auditoria_cargas")
+    audit = spark.createDataFrame([(t, f, r, e, completa) for t, f, r, e in audit_rows], AUDIT_DDL)
+    append_rows(audit.select("*", F.lit(",".join(names.values())).alias("destino"), F.lit(key).alias("clave"),
+                             F.lit(dt.datetime.now()).alias("cargado_en")), AUDIT)
     return audit, tables
 
 

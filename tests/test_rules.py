@@ -190,3 +190,23 @@ def test_bad_batches_are_rejected_whole(spark, scratch_dir):
     assert got == {10: D("150000.00"), 11: D("50000.00"), 12: D("4.00"), 13: D("10000.25")}
     rejected = {r.lote: r.motivos for r in spark.table("t_lotes_rechazados").collect()}
     assert rejected == {1: ["clave_repetida"], 2: ["clave_nula"]}
+
+
+def test_sales_in_report_order(spark, scratch_dir):
+    sales = [(5, 1, 10, "2023-05-01", 1, D("1.00")), (4, 1, 10, "2023-05-01T10:30", None, None), (None, 1, 10, "2023-05-01", 1, D("2.00")),
+             (9, 1, 10, None, 1, D("3.00")), (8, 2, 11, "2023-05-02", 1, D("4.00")), (1, 2, 11, "2022-01-01", 1, D("5.00")), (5, 1, 10, "2023-05-01", 1, D("1.00"))]
+    got = A.sort_sales_by_date(spark, store(spark, scratch_dir, ventas=sales)).orderBy("pos").collect()
+    # Newest day first, whatever the time of day; a missing id comes first in its day; sales without a date are left out.
+    assert [(r.pos, r.venta_id, r.fecha.isoformat()) for r in got] == [
+        (1, 8, "2023-05-02"), (2, None, "2023-05-01"), (3, 4, "2023-05-01"), (4, 5, "2023-05-01"), (5, 5, "2023-05-01"), (6, 1, "2022-01-01")]
+    assert (got[2].cliente, got[2].producto, got[2].cantidad, got[2].monto_total) == ("Ana Gómez", "Teclado", None, None)
+
+
+def test_single_sums_need_no_grouping_by_name(spark, scratch_dir):
+    f = store(spark, scratch_dir)
+    assert one(A.total_revenue(spark, f)).total == D("1865000.50") and one(A.sales_count(spark, f)).registros == 5
+    assert tuple(one(A.top_product(spark, f))) == ("Monitor", D("900000.00")) and one(A.top_customer(spark, f)).monto_cliente == D("945000.00")
+    for job in (A.total_revenue, A.sales_count, A.top_product, A.top_customer):
+        assert "Expand" not in job(spark, f)._jdf.queryExecution().toString()
+    store(spark, scratch_dir, ventas=[])
+    assert (one(A.total_revenue(spark, f)).total, one(A.sales_count(spark, f)).registros, *one(A.top_product(spark, f))) == (0, 0, None, None)

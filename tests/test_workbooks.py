@@ -7,6 +7,7 @@ import decimal
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from mercato.plans import files as P
 from tests.workbooks import workbook
@@ -160,21 +161,43 @@ def test_partial_load_stops_the_whole_job(spark, scratch_dir):
     assert not spark.catalog.tableExists("outbox_parcial")
 
 
-def test_whole_job_rerun_adds_nothing(spark, folder, scratch_dir):
+def snapshot(spark, *folders):
+    """Every table's rows, and every file of the folders with its time."""
+    tables = {t.name: sorted(map(str, spark.table(t.name).collect())) for t in spark.catalog.listTables() if not t.isTemporary}
+    files = {os.path.join(d, n): os.stat(os.path.join(d, n)).st_mtime_ns for f in folders for d, _, names in os.walk(f) for n in names}
+    return tables, files
+
+
+def test_second_run_leaves_tables_and_folders_as_they_were(spark, folder, scratch_dir):
     from mercato.plans import reports as R
     from tests.test_rules import store
 
     store(spark, folder)
-    out = os.path.join(scratch_dir, "informes")
-    first = R.workbooks_to_report(spark, folder, folder=out, table="outbox_rerun").collect()
-    files = sorted(os.listdir(out))
-    second = R.workbooks_to_report(spark, folder, folder=out, table="outbox_rerun").collect()
-    assert first == second and len(first) == 1 and first[0].completa
-    assert sorted(os.listdir(out)) == files
-    assert spark.table("outbox_rerun").count() == 1
+    out, tables = os.path.join(scratch_dir, "out"), spark.conf.get("mercato.output.root")
+
+    def run(**options):
+        return R.workbooks_to_report(spark, folder, folder=out, table="outbox_rerun", suffix="rerun", **options).collect()
+
+    first = run()
+    assert len(first) == 1 and first[0].completa
     # Loaded from the current workbooks only (the copy, id 3, adds nothing); of the two
     # loadable sales only one has a customer and product that join.
     assert first[0].registros == 1 and first[0].total == decimal.Decimal("1250.50")
+    assert [n for n in os.listdir(out) if not n.startswith(".")] == ["reporte_ventas_{:%Y%m%d}_{:%Y%m%d}.xlsx".format(first[0].fecha_min, first[0].fecha_max)]
+    before = snapshot(spark, out, tables)
+    assert len(before[0]["outbox_rerun"]) == 1
+    assert run() == first
+    assert snapshot(spark, out, tables) == before
+    # Other files are loaded, and then the first ones again.
+    other = os.path.join(scratch_dir, "other")
+    for name in ("clientes", "productos", "ventas"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{other}/{name}.parquet")
+    files = spark.read.parquet(f"{folder}/archivos.parquet")
+    files.withColumn("archivo_id", F.col("archivo_id") + 1000).write.parquet(f"{other}/archivos.parquet")
+    R.workbooks_to_report(spark, other, folder=out, table="outbox_rerun", suffix="rerun")
+    loads = spark.table("auditoria_cargas").where("destino like '%rerun%'")
+    assert loads.count() == 6
+    assert run() == first and loads.count() == 9
 
 
 def test_inferred_load_types(spark, folder):
