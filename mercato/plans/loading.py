@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators import clusters, load
+from mercato.operators import clusters, load, matching
 from mercato.schema import CLIENTES, CONTRACTS, PRODUCTOS
 from mercato.sinks.tables import publish
 from mercato.sources.tables import read_table
@@ -137,6 +137,15 @@ def merge_customer_registrations(spark: SparkSession, tables_dir: str, table: st
     return mapping
 
 
+def match_registrations_despite_typos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored customer that each newly registered one probably is, although name and address hold typing errors.
+
+    For a clerk to confirm: nothing is merged.  Exact repetitions are found by
+    ``merge_customer_registrations`` already.
+    """
+    return matching.match_people(read_table(spark, tables_dir, "clientes_altas"), read_table(spark, tables_dir, "clientes"))
+
+
 def create_tables(spark: SparkSession, tables_dir: str, prefix: str = "") -> DataFrame:
     """Create the three typed tables when absent, from the stored rows; idempotent.
 

@@ -25,6 +25,12 @@ def write_attempt(df: DataFrame, state_dir: str, name: str, batch_id: int) -> No
         .write.parquet(f"{base}/{name}_hechos/lote={batch_id}/intento={attempt}")
 
 
+def has_committed(spark: SparkSession, state_dir: str, name: str) -> bool:
+    """Whether any attempt has been recorded under this name."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{state_dir.rstrip('/')}/{name}_hechos")
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_committed(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
     """Rows of the latest recorded attempt of every batch (one small table picks them)."""
     base = state_dir.rstrip("/")
