@@ -55,9 +55,10 @@ def email_links(clientes: DataFrame) -> DataFrame:
 
 def _star_round(links: DataFrame) -> DataFrame:
     both = links.select(F.col("hi").alias("n"), F.col("lo").alias("m")).union(links.select("lo", "hi"))
-    root = both.groupBy("n").agg(F.min("m").alias("root")).select("n", F.least("n", "root").alias("root"))
+    # Roots are stored before they are joined, so that the join can split a node with very many neighbours.
+    root = both.groupBy("n").agg(F.min("m").alias("root")).select("n", F.least("n", "root").alias("root")).checkpoint()
     large = both.where(F.col("m") > F.col("n")).join(root, "n").select(F.col("m").alias("hi"), F.col("root").alias("lo"))
-    root = large.groupBy("hi").agg(F.min("lo").alias("root"))
+    root = large.groupBy("hi").agg(F.min("lo").alias("root")).checkpoint()
     small = large.join(root, "hi").select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
     return small.where(F.col("hi") != F.col("lo")).union(root).distinct()
 
