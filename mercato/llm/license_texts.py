@@ -3,6 +3,7 @@
 The GNU licences are named without "only" or "or later", which their texts leave open.
 """
 
+import re
 from importlib.resources import files
 
 _MIT_NOTICE = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT \
@@ -76,9 +77,17 @@ def whole_licenses() -> list[tuple[str, str]]:
     return sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in found)
 
 
+def joined_lines(text: str) -> str:
+    """The text with each paragraph on one line."""
+    return re.sub(r"(?<=\S)[ \t]*\n[ \t]*(?=\S)", " ", text)
+
+
 def license_wordings() -> list[tuple[str, str]]:
-    """(identifier, text) of all texts: short ones with and without a title, long ones with and without their appendix."""
+    """(identifier, text) of all texts: short ones with and without a title, long ones with and without their appendix.
+
+    Long ones also come with one line per paragraph, where other copyright notices stand at the start of a line.
+    """
     short = [(name, f"{title}\n\n{text}") for name, text in LICENSE_TEXTS.items() for title in ["", *LICENSE_TITLES[name]]]
     long = whole_licenses()
     ends = [(name, text.partition(_END)[0] + end) for name, text in long if _END in text for end in ("", _END)]
-    return short + long + ends
+    return short + [(name, layout) for name, text in long + ends for layout in (text, joined_lines(text))]

@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 
 from mercato.llm.license_texts import license_wordings
 
-#: Lines that name a copyright holder, and lines that only reserve rights.
-COPYRIGHT_LINE = r"(?m)^[^a-z\n]*(?:copyright\s*(?:\(c\)|©|[0-9<\[{]|by\b)|\(c\)|©|all rights reserved[^a-z\n]*$)[^\n]*$"
+#: Copyright notices at the start of a line, and lines that only reserve rights.  A notice says "copyright"
+#: or gives a year after its sign, as "(c)" alone may number a clause.  It ends with its line, or where the
+#: licence's own words begin on the same line; a longer line is no notice.
+COPYRIGHT_LINE = (
+    r"(?m)^[^a-z\n]*(?:(?:copyright\s*(?:\(c\)|©|[0-9<\[{]|by\b)|\(c\)\s*[0-9<\[{]|©)"
+    r"[^\n]{0,160}?(?=$|\b(?:permission (?:is|to)|redistribution and|everyone is|licensed under)\b)"
+    r"|all rights reserved[^a-z\n]*$)"
+)
 
 #: Letters in which equivalent spellings differ: licence and license, acknowledgement
 #: and acknowledgment, favour and favor, analogue and analog, catalogue and catalog,

@@ -36,14 +36,15 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 1000, sam
     The payload is the html in UTF-8; NULL counts as empty.  Of equal payloads of
     at least ``revisit_bytes`` bytes the largest page_id's record is a response
     and the others are revisits that refer to it; all smaller ones are responses,
-    and so are rows without a page_id.  The dictionary is trained on the pages
+    and so are rows without a page_id.  Rows that share a page_id but not their
+    html are records of their own, and keep their payloads.  The dictionary is trained on the pages
     that come first by hash of their ids, ``sample_rows`` at most.
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("bytes"))
     large = pages.where((F.col("bytes") >= revisit_bytes) & F.col("page_id").isNotNull()).select("page_id", "digest")
     first = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = large.join(first, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    revisits = large.join(first, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
     sampled = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample_rows).distinct()
     sample = [r.html.encode() for r in pages.join(F.broadcast(sampled), "page_id").select("html").collect()]
@@ -61,7 +62,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 1000, sam
             for k in range(0, batch.num_rows, 200):
                 yield pa.RecordBatch.from_pydict({"frame": [compressor.compress(_record(date=date, **r)) for r in batch.slice(k, 200).to_pylist()]})
 
-    rows = pages.join(revisits, "page_id", "left").withColumn("html", F.when(F.col("refers_to").isNull(), F.col("html")))
+    rows = pages.join(revisits, ["page_id", "digest"], "left").withColumn("html", F.when(F.col("refers_to").isNull(), F.col("html")))
     rows.mapInArrow(write, "frame binary").select(F.col("frame").cast("string")).write.option("lineSep", _BETWEEN).text(folder)
 
 

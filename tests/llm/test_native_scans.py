@@ -1,7 +1,7 @@
 import datetime as dt
 import random
 
-from mercato.llm.license_texts import LICENSE_TEXTS, license_wordings, whole_licenses
+from mercato.llm.license_texts import LICENSE_TEXTS, joined_lines, license_wordings, whole_licenses
 from mercato.llm.licenses import known_licenses, scan_licenses
 from mercato.llm.url_lists import judge_captures, list_intervals
 
@@ -38,6 +38,24 @@ def test_titled_and_long_licences(spark):
     assert found == {k: name for k, (name, _) in enumerate(texts)}
 
 
+def test_every_clause_counts_in_every_layout(spark):
+    """Licences with a clause altered for the test, and whole ones with one line per paragraph."""
+    whole = dict(whole_licenses())
+    holder = "Copyright (c) 2021 Some Body"
+    altered = {
+        "Apache-2.0": ("(c) You must retain", "(c) You may remove"), "MPL-1.1": ("(c) the licenses granted", "(c) no licenses granted"),
+        "MPL-2.0": ("(c) under Patent Claims", "(c) under all Claims"), "GPL-3.0": ("Everyone is permitted", "Nobody is permitted"),
+    }
+    texts = [(name, joined_lines(text)) for name, text in whole.items()]
+    texts += [("MIT", f"{holder} {LICENSE_TEXTS['MIT']}"), ("MIT", f"(c) 2021 Some Body\n{LICENSE_TEXTS['MIT']}")]
+    for name, (old, new) in altered.items():
+        assert old in whole[name]
+        texts += [(None, whole[name].replace(old, new)), (None, joined_lines(whole[name]).replace(old, new))]
+    documents = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.license_id for r in scan_licenses(documents, known_licenses(spark)).collect()}
+    assert found == {k: name for k, (name, _) in enumerate(texts)}
+
+
 def test_lists_as_of_the_fetch(spark):
     rng = random.Random(2)
     start = dt.date(2023, 11, 20)

@@ -29,6 +29,15 @@ def test_archives_round_trip(spark, tmp_path):
     assert read_archives(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_a_repeated_page_id_loses_no_payload(spark, tmp_path):
+    one, other = "first " * 300, "second " * 300
+    rows = [(1, "u", one), (1, "u", other), (2, "u", one), (2, "u", one)]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/archives")
+    found = read_archives(spark, f"{tmp_path}/archives").collect()
+    assert sorted((r.page_id, r.record_type, r.refers_to, (r.payload or b"").decode()) for r in found) == [
+        (1, "response", None, other), (1, "revisit", 2, ""), (2, "response", None, one), (2, "response", None, one)]
+
+
 def test_damaged_records_are_reported(spark, tmp_path):
     """Deliberately corrupted archives, made up for the test."""
     write_archives(spark.createDataFrame([(1, "u", "x" * 50)], "page_id long, url string, html string").coalesce(1), f"{tmp_path}/one")
