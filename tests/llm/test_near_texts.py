@@ -3,8 +3,9 @@ import random
 import numpy as np
 
 from mercato.llm import links
-from mercato.llm.near_texts import jaccard_links, near_texts, shared_prefix
+from mercato.llm.near_texts import DEPTH, jaccard_links, near_texts, parted_share, prefix_tries, shared_prefix
 from mercato.llm.text import FOLD
+from mercato.operators.clusters import connected_components
 
 
 def runs(text):
@@ -62,3 +63,29 @@ def test_blocks_give_the_same_links(spark):
 
 def test_prefix_is_the_longest_with_the_recall():
     assert 1 - (1 - 0.8 ** shared_prefix(0.8, 0.995)) ** 24 >= 0.995 > 1 - (1 - 0.8 ** (shared_prefix(0.8, 0.995) + 1)) ** 24
+
+
+def test_tries_join_all_that_share_a_prefix(spark):
+    rng = random.Random(5)
+    keys = {i: bytes([1 + i % 2, *(rng.choice((7, 7, 7, 200)) for _ in range(DEPTH))]) for i in range(400)}
+    nodes = spark.createDataFrame([(bytearray(k), i) for i, k in keys.items()], "node binary, id long")
+    # Partitions are kept apart, so that nodes lie across their borders.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        links = prefix_tries(nodes, 2).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    for length in (2, 5, DEPTH):
+        found = connected_components(spark.createDataFrame([r for r in links if r.shared >= length], "a long, b long, shared int"))
+        first = {}
+        for i, k in keys.items():
+            first.setdefault(k[: length + 1], i)
+        got = {r.node: r.component for r in found.collect()}
+        assert {i: got.get(i, i) for i in keys} == {i: first[k[: length + 1]] for i, k in keys.items()}
+
+
+def test_share_of_links_that_a_longer_prefix_parts(spark):
+    links = spark.createDataFrame([(1, 2), (2, 3), (4, 5), (6, 7)], "a long, b long")
+    groups = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 4), (5, 4)], "node long, component long")
+    assert parted_share(links, groups) == 0.5
+    assert parted_share(links.limit(0), groups) == 0
