@@ -180,8 +180,10 @@ def near_texts(documents: DataFrame, threshold: float = 0.8, recall: float = 0.9
     trees = classes.select("id", "nodes", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     tries = prefix_tries(trees.select(F.expr(f"substring(nodes, tree * {DEPTH + 1} + 1, {DEPTH + 1})").alias("node"), "id"), shortest)
 
-    def met(shared: int) -> DataFrame:
-        return connected_components(tries.where(F.col("shared") >= shared).select("a", "b")).checkpoint()
+    def shortened(groups: DataFrame, shared: int) -> DataFrame:
+        """The groups of texts that meet at depth ``shared``, from those one deeper."""
+        more = tries.where(F.col("shared") == shared).select("a", "b")
+        return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)).checkpoint()
 
     def compared(groups: DataFrame) -> DataFrame:
         members = groups.join(classes.select("id", "copies"), groups["node"] == F.col("id")).select(F.col("component").alias("grp"), "id", "copies")
@@ -189,11 +191,12 @@ def near_texts(documents: DataFrame, threshold: float = 0.8, recall: float = 0.9
         items = staged(items.mapInArrow(cut, "grp long, id long, copies long, item binary"), "word-runs").withColumn("home", F.lit(True))
         return compare_groups(items, lambda own: jaccard_links(own, threshold)).checkpoint()
 
-    groups = met(length)
-    found, longer = compared(groups), met(length + 1)
+    longer = connected_components(tries.where(F.col("shared") > length).select("a", "b")).checkpoint()
+    groups = shortened(longer, length)
+    found = compared(groups)
     while length > shortest and parted_share(found.where("b is not null").select("a", "b"), longer) > 1 - recall:
         length, longer = length - 1, groups
-        groups = met(length)
+        groups = shortened(longer, length)
         found = compared(groups)
     result = classes.select("k1", "k2", "id", "copies").join(link_summary(found), "id", "left").select(
         "k1", "k2", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
