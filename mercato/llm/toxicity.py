@@ -1,13 +1,12 @@
-"""Toxicity from two class-conditional Kneser-Ney models of words' letters.
-
-One model reads toxic texts, the other ordinary ones.  Each predicts a byte of a
-word from up to five bytes before it, with absolute discounting; what the
-discount frees goes to continuation counts that both classes share.  An
-expression that either class has hardly seen thus gets nearly the same
-probability from both, while endings and spellings of a known stem still count.
-A text's evidence is the difference of the two log-likelihoods per letter, over
-the whole text and in its most toxic passage; a logistic curve turns both into a
-score between 0 and 1.
+"""Toxicity from two class-conditional Kneser-Ney models of words.
+
+One model reads toxic texts, the other ordinary ones.  As Kneser-Ney's
+continuation counts do, both count a word by the different pairs of neighbours
+that it stands between, so repeated lines and copies add nothing.  From every count
+a discount is taken; what it frees goes to counts that both classes share.  A word
+that both classes have hardly seen thus tells nothing.  A text's evidence
+is the difference of the two log-likelihoods per word, over the whole text and
+for its most toxic word; a logistic curve turns both into a score between 0 and 1.
 """
 
 from __future__ import annotations
@@ -22,109 +21,88 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.llm.text import FOLD, slices
+from mercato.llm.text import mix, slices, word_hashes
 from mercato.llm.work import fit_logistic, fold, labelled, small_batches, staged
 from mercato.sources.tables import read_table
 
-ORDER = 6  # bytes, the predicted one included
-PART_GRAMS = 1 << 22  # a task holds this many grams of the model at a time, in up to 16 bytes each
-PASSAGE = 48  # letters
-DISCOUNT = 0.75
-PRIME = 1_000_003  # deals grams out to the parts of a model
+WORD_BITS = 48  # of a word's hash
+PART_WORDS = 1 << 22  # a task holds this many words of the model at a time, in up to 16 bytes each
+DISCOUNT = 1.5  # a word that a class has seen between one pair of neighbours only is left to the shared counts
+PRIME = 1_000_003  # deals words out to the parts of a model
 
 
-def letter_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of each word, and the end of the word, with up to five bytes before it, as one number.
+def word_keys(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Each word as a number below 2**WORD_BITS, and where each text's words begin."""
+    hashes, begins = word_hashes([(t or "").lower() for t in texts])
+    return hashes >> np.uint64(64 - WORD_BITS), begins
 
-    Also returns where each text's begin.
+
+def continuation_counts(texts: DataFrame) -> DataFrame:
+    """Between how many different pairs of neighbours each word of ``texts`` (text, label, held) stands.
+
+    Columns: word; toxic, ordinary and either, by the texts' label; and the same
+    without held rows, ending in _unheld.  The edges of a text count as neighbours.
     """
-    coded = [(t or "").lower().encode().translate(FOLD) for t in texts]
-    raw = np.frombuffer(b"\0" + b"\0".join(coded) + b"\0", np.uint8)
-    kept = (raw != 0) | np.concatenate([[False], raw[:-1] != 0])
-    begins = np.concatenate([[0], np.cumsum(kept)])[np.cumsum([1] + [len(c) + 1 for c in coded])]
-    letters = raw[kept].astype(np.uint64)
-    grams = letters.copy()
-    inside = np.ones(len(letters), bool)
-    for back in range(1, ORDER):
-        before = np.concatenate([np.zeros(back, np.uint64), letters[:-back]])[: len(letters)]
-        inside &= before != 0
-        grams |= np.where(inside, before, np.uint64(0)) << np.uint64(8 * back)
-    return grams, begins
-
-
-def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, at = np.unique(grams, return_inverse=True)
-    return distinct, np.stack([np.bincount(at, c, len(distinct)) for c in counts.T], 1)
-
-
-def gram_counts(texts: DataFrame) -> DataFrame:
-    """How often each class of ``texts`` (text, label, held) has each gram: toxic, ordinary, and both without held rows."""
-    names = ["toxic", "ordinary", "toxic_unheld", "ordinary_unheld"]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts = np.zeros(0, np.uint64), np.zeros((0, len(names)))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, toxic = batch["text"].to_pylist(), batch["label"].to_numpy().astype(float)
-            unheld = 1.0 - batch["held"].to_numpy(zero_copy_only=False)
-            kinds = np.stack([toxic, 1 - toxic, toxic * unheld, (1 - toxic) * unheld], 1)
+            rows = batch["text"].to_pylist()
+            toxic, held = (batch[c].to_numpy(zero_copy_only=False).astype(bool) for c in ("label", "held"))
+            kinds = np.where(toxic, 1, 2) * np.where(held, 1, 5)
             for begin, end in slices(rows):
-                found, begins = letter_grams(rows[begin:end])
-                found, n = _summed(found, np.repeat(kinds[begin:end], np.diff(begins), axis=0))
-                grams, counts = _summed(np.concatenate([grams, found]), np.concatenate([counts, n]))
-        yield pa.RecordBatch.from_pydict({"gram": grams.astype(np.int64)} | dict(zip(names, counts.T.astype(np.int64))))
-
-    found = texts.select("text", "label", "held").mapInArrow(count, ", ".join(f"{c} long" for c in ["gram", *names]))
-    return found.groupBy("gram").agg(*(F.sum(c).alias(c) for c in names))
-
-
-def log_ratios(counts: DataFrame) -> DataFrame:
-    """(gram, ratio): log of the gram's last byte's probability in toxic over that in ordinary texts."""
-    before = F.shiftright("gram", 8)
-    shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (ORDER - 1)) - 1))
-    counts = counts.select("*", before.alias("context"), shorter.alias("shorter"), F.shiftright(shorter, 8).alias("short_context"))
-    contexts = counts.groupBy("context").agg(
-        *(F.sum(c).alias(f"{c}_all") for c in ("toxic", "ordinary")),
-        *(F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in ("toxic", "ordinary")))
-    continued = counts.groupBy("shorter", "short_context").agg(F.count(F.lit(1)).alias("continued"))
-    short_contexts = continued.groupBy("short_context").agg(F.sum("continued").alias("all"), F.count(F.lit(1)).alias("kinds"))
-    rows = counts.join(contexts, "context").join(continued.drop("short_context"), "shorter").join(short_contexts, "short_context")
-    shared = (F.col("continued") - DISCOUNT + DISCOUNT * F.col("kinds") / 256) / F.col("all")
-
-    def likelihood(c: str) -> Column:
-        own = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"{c}_kinds") * shared
-        return F.log(F.when(F.col(f"{c}_all") > 0, own / F.greatest(F.col(f"{c}_all"), F.lit(1))).otherwise(shared))
-
-    return rows.select("gram", (likelihood("toxic") - likelihood("ordinary")).alias("ratio"))
-
-
-def _spread(grams: np.ndarray) -> np.ndarray:
-    """Another number below 2**48 for each gram, never the same for two."""
-    low = np.uint64((1 << 8 * ORDER) - 1)
-    for times in (0x9E3779B97F4B, 0xBF58476D1CE5):
-        grams = grams * np.uint64(times) & low
-        grams ^= grams >> np.uint64(4 * ORDER)
-    return grams
-
-
-def _places(grams: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """A gram's bucket among 2**bits, and the mark that tells it from all others there."""
-    spread, rest = _spread(grams), 8 * ORDER - bits
-    return (spread >> np.uint64(rest)).astype(np.int64), (spread & np.uint64((1 << rest) - 1)).astype(np.uint32)
-
-
-def gram_table(grams: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(begins, marks, ratios): the grams by bucket, and where each bucket begins; there are more buckets than grams."""
-    bits = max(8 * ORDER - 32, len(grams).bit_length())
-    order = np.argsort(_spread(grams))
-    buckets, marks = _places(grams[order], bits)
+                words, begins = word_keys(rows[begin:end])
+                some, edge = np.diff(begins) > 0, np.zeros(1, np.uint64)
+                before, after = np.concatenate([edge, words])[:-1], np.concatenate([words, edge])[1:]
+                before[begins[:-1][some]] = after[begins[1:][some] - 1] = 0
+                around = mix(before + mix(after + np.uint64(1)))
+                kind = np.repeat(kinds[begin:end], np.diff(begins))
+                once = np.unique(mix(words + mix(around + kind.astype(np.uint64))), return_index=True)[1]
+                yield pa.RecordBatch.from_pydict({
+                    "word": words[once].astype(np.int64), "around": around[once].astype(np.int64), "kinds": kind[once].astype(np.int8)})
+
+    def seen(bits: int) -> Column:
+        return F.count_if(F.col("kinds").bitwiseAND(F.lit(bits)) != 0)
+
+    found = texts.select("text", "label", "held").mapInArrow(places, "word long, around long, kinds byte")
+    return found.groupBy("word", "around").agg(F.bit_or("kinds").cast("int").alias("kinds")).groupBy("word").agg(
+        seen(1).alias("toxic"), seen(2).alias("ordinary"), seen(3).alias("either"),
+        seen(4).alias("toxic_unheld"), seen(8).alias("ordinary_unheld"), seen(12).alias("either_unheld"))
+
+
+def log_ratios(counts: DataFrame, discount: float = DISCOUNT) -> DataFrame:
+    """(word, ratio): log of the word's probability in toxic over that in ordinary texts, less that of an unseen word.
+
+    If a class has no words, every ratio is 0.
+    """
+    taken = {c: F.least(F.col(c).cast("double"), F.lit(discount)) for c in ("toxic", "ordinary")}
+    total = counts.agg(F.sum("either").alias("either"), *(F.sum(t).alias(c) for c, t in taken.items())).first()
+    if not total.toxic or not total.ordinary:
+        return counts.select("word", F.lit(0.0).alias("ratio"))
+    # An unseen word's probability is its shared count times what the class has freed.
+    shared = F.col("either") / F.lit(total.either)
+    toxic, ordinary = (F.log((F.col(c) - t) / F.lit(total[c]) + shared) for c, t in taken.items())
+    return counts.select("word", (toxic - ordinary).alias("ratio"))
+
+
+def _places(words: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """A word's bucket among 2**bits, and the mark that tells it from all others there."""
+    rest = WORD_BITS - bits
+    return (words >> np.uint64(rest)).astype(np.int64), (words & np.uint64((1 << rest) - 1)).astype(np.uint32)
+
+
+def word_table(words: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(begins, marks, ratios): the words by bucket, and where each bucket begins; there are more buckets than words."""
+    bits = max(WORD_BITS - 32, len(words).bit_length())
+    order = np.argsort(words)
+    buckets, marks = _places(words[order], bits)
     begins = np.concatenate([[0], np.cumsum(np.bincount(buckets, minlength=1 << bits))]).astype(np.int32)
     return begins, np.append(marks, np.uint32(0)), np.append(ratios[order], 0).astype(np.float32)
 
 
-def gram_ratios(grams: np.ndarray, table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
-    """Each gram's ratio in a table, 0 if it is not there."""
+def word_ratios(words: np.ndarray, table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """Each word's ratio in a table, 0 if it is not there."""
     begins, marks, ratios = table
-    buckets, own = _places(grams, len(begins).bit_length() - 1)
+    buckets, own = _places(words, len(begins).bit_length() - 1)
     at, ends = begins[buckets], begins[buckets + 1]
     found = (marks[at] == own) & (at < ends)
     out = np.where(found, ratios[at], np.float32(0))
@@ -137,14 +115,14 @@ def gram_ratios(grams: np.ndarray, table: tuple[np.ndarray, np.ndarray, np.ndarr
     return out
 
 
-def gram_model(ratios: DataFrame, part_grams: int = PART_GRAMS) -> list[Broadcast]:
-    """Tables of all grams of ``ratios`` (gram, ratio), in as many parts as keep each near ``part_grams``."""
-    ratios = staged(ratios.select("gram", "ratio"), "gram-ratios")
-    parts = ratios.count() // part_grams + 1
+def word_model(ratios: DataFrame, part_words: int = PART_WORDS) -> list[Broadcast]:
+    """Tables of all words of ``ratios`` (word, ratio), in as many parts as keep each near ``part_words``."""
+    ratios = staged(ratios.select("word", "ratio"), "word-ratios")
+    parts = ratios.count() // part_words + 1
     model = []
     for part in range(parts):
-        own = ratios.where(F.col("gram") % PRIME % parts == part).toArrow()
-        table = gram_table(own["gram"].to_numpy().astype(np.uint64), own["ratio"].to_numpy())
+        own = ratios.where(F.col("word") % PRIME % parts == part).toArrow()
+        table = word_table(own["word"].to_numpy().astype(np.uint64), own["ratio"].to_numpy())
         model.append(ratios.sparkSession.sparkContext.broadcast(table))
     return model
 
@@ -155,31 +133,28 @@ def _table(part: Broadcast) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return part.load_from_path(path) if path else part.value
 
 
-def _ratios(grams: np.ndarray, model: list[Broadcast]) -> np.ndarray:
+def _ratios(words: np.ndarray, model: list[Broadcast]) -> np.ndarray:
     if len(model) == 1:
-        return gram_ratios(grams, model[0].value)
-    out = np.zeros(len(grams), np.float32)
-    parts = grams % np.uint64(PRIME) % np.uint64(len(model))
+        return word_ratios(words, model[0].value)
+    out = np.zeros(len(words), np.float32)
+    parts = words % np.uint64(PRIME) % np.uint64(len(model))
     for k, part in enumerate(model):
         own = np.flatnonzero(parts == k)
-        out[own] = gram_ratios(grams[own], _table(part))
+        out[own] = word_ratios(words[own], _table(part))
     return out
 
 
 def evidence(texts: list[str | None], model: list[Broadcast]) -> np.ndarray:
-    """Per text: the log-likelihood difference per letter, and the highest sum over a passage."""
+    """Per text: the log-likelihood difference per word, and that of its most toxic word."""
     out = np.zeros((len(texts), 2))
     # Each slice reads every part of the model once, so slices are larger where there are several.
     for begin, end in slices(texts, 1 << 18 if len(model) == 1 else 1 << 22):
-        grams, begins = letter_grams(texts[begin:end])
-        total = np.concatenate([[0.0], np.cumsum(_ratios(grams, model), dtype=np.float64)])
-        lengths = np.diff(begins)
-        some = lengths > 0
-        first = np.repeat(begins[:-1], lengths)
-        passages = total[1:] - total[np.maximum(np.arange(len(grams)) + 1 - PASSAGE, first)]
-        out[begin:end, 0] = (total[begins[1:]] - total[begins[:-1]]) / np.maximum(lengths, 1)
-        if some.any():
-            out[begin:end, 1][some] = np.maximum.reduceat(passages, begins[:-1][some])
+        words, begins = word_keys(texts[begin:end])
+        some = np.flatnonzero(np.diff(begins))
+        if len(some):
+            ratios = _ratios(words, model).astype(np.float64)
+            out[begin + some, 0] = np.add.reduceat(ratios, begins[some]) / np.diff(begins)[some]
+            out[begin + some, 1] = np.maximum.reduceat(ratios, begins[some])
     return out
 
 
@@ -195,9 +170,9 @@ def toxicity_scorer(texts: DataFrame, calibration_rows: int = 20_000) -> Callabl
     texts = small_batches(texts).select("doc_id", "text", "label")
     share = min(0.25, calibration_rows / max(texts.count(), 1))
     texts = texts.withColumn("held", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    counts = staged(gram_counts(texts), "gram-counts")
-    unheld = counts.select("gram", F.col("toxic_unheld").alias("toxic"), F.col("ordinary_unheld").alias("ordinary"))
-    first = gram_model(log_ratios(unheld.where("toxic + ordinary > 0")))
+    counts = staged(continuation_counts(texts), "word-counts")
+    unheld = counts.select("word", *(F.col(f"{c}_unheld").alias(c) for c in ("toxic", "ordinary", "either")))
+    first = word_model(log_ratios(unheld.where("either > 0")))
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def measured(column: pd.Series) -> pd.Series:
@@ -213,7 +188,7 @@ def toxicity_scorer(texts: DataFrame, calibration_rows: int = 20_000) -> Callabl
     x = np.array([r.x for r in rows])
     scale = x.std(axis=0) + 1e-9
     w = fit_logistic(x / scale, y)
-    model = gram_model(log_ratios(counts.select("gram", "toxic", "ordinary")))
+    model = word_model(log_ratios(counts))
 
     @F.pandas_udf(T.DoubleType())
     def score(column: pd.Series) -> pd.Series:

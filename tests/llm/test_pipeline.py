@@ -39,7 +39,8 @@ def test_classifiers_on_held_out_rows(spark, sf001):
     folder = sf001.replace("sf0.01", "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     toxic = toxicity_scores(spark, folder).join(labels, "doc_id").where("held_out").toPandas()
-    # So few labels leave rare words of some languages unseen, but must not accuse clean texts.
-    assert (toxic.predicted == toxic.toxic).mean() > 0.92 and (toxic.predicted[toxic.toxic == 0]).mean() < 0.02
+    # Some labels name texts toxic that hold no toxic word.
+    assert (toxic.predicted == toxic.toxic).mean() > 0.96 and (toxic.predicted[toxic.toxic == 0]).mean() < 0.02
+    assert toxic.predicted[toxic.toxic == 1].mean() > 0.8
     good = quality_scores(spark, folder).join(labels, "doc_id")
     assert good.where("keep = (quality = 1)").count() > 0.98 * good.count()
