@@ -42,6 +42,7 @@ def continuation_counts(texts: DataFrame) -> DataFrame:
 
     Columns: word; toxic, ordinary and either, by the texts' label; and the same
     without held rows, ending in _unheld.  The edges of a text count as neighbours.
+    Pairs of neighbours are told apart by 32 bits, so that of a word's first hundred million about one in a hundred is missed.
     """
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +55,7 @@ def continuation_counts(texts: DataFrame) -> DataFrame:
                 some, edge = np.diff(begins) > 0, np.zeros(1, np.uint64)
                 before, after = np.concatenate([edge, words])[:-1], np.concatenate([words, edge])[1:]
                 before[begins[:-1][some]] = after[begins[1:][some] - 1] = 0
-                around = mix(before + mix(after + np.uint64(1)))
+                around = mix(before + mix(after + np.uint64(1))) >> np.uint64(32)  # a shorter hash makes a smaller shuffle
                 kind = np.repeat(kinds[begin:end], np.diff(begins))
                 once = np.unique(mix(words + mix(around + kind.astype(np.uint64))), return_index=True)[1]
                 yield pa.RecordBatch.from_pydict({
