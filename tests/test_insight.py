@@ -1,4 +1,4 @@
-"""What is counted twice, sales per product version, and active customers, against plain SQL."""
+"""What is counted twice, sales per product version, active customers and report positions."""
 
 from __future__ import annotations
 
@@ -46,3 +46,13 @@ def test_any_period_from_daily_summaries(spark, length):
         last = (r.fecha - start.date()).days
         own = [k for k in range(0, 300, 2) if last - length < k <= last]
         assert (r.filas, round(r.clientes)) == (len(own), len({k % 40 for k in own if k % 9}))
+
+
+def test_report_positions(spark, odd):
+    rows = analytics.sort_sales_by_date(spark, odd).orderBy("pos").collect()
+    assert [r.pos for r in rows] == list(range(1, len(rows) + 1))
+    dates = [r.fecha for r in rows]
+    assert len(set(dates)) < len(dates) and dates == sorted(dates, reverse=True)
+    # Positions add nothing and lose nothing, repeated rows included.
+    report = analytics.sales_report_detailed(spark, odd).collect()
+    assert sorted(map(repr, (tuple(r)[1:] for r in rows))) == sorted(map(repr, map(tuple, report)))
