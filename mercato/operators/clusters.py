@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.shipping import ship_with_tasks
+from mercato.sinks.tables import stored
 
 
 @F.pandas_udf(T.StringType())
@@ -56,9 +57,9 @@ def email_links(clientes: DataFrame) -> DataFrame:
 def _star_round(links: DataFrame) -> DataFrame:
     both = links.select(F.col("hi").alias("n"), F.col("lo").alias("m")).union(links.select("lo", "hi"))
     # Roots are stored before they are joined, so that the join can split a node with very many neighbours.
-    root = both.groupBy("n").agg(F.min("m").alias("root")).select("n", F.least("n", "root").alias("root")).checkpoint()
+    root = stored(both.groupBy("n").agg(F.min("m").alias("root")).select("n", F.least("n", "root").alias("root")))
     large = both.where(F.col("m") > F.col("n")).join(root, "n").select(F.col("m").alias("hi"), F.col("root").alias("lo"))
-    root = large.groupBy("hi").agg(F.min("lo").alias("root")).checkpoint()
+    root = stored(large.groupBy("hi").agg(F.min("lo").alias("root")))
     small = large.join(root, "hi").select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
     return small.where(F.col("hi") != F.col("lo")).union(root).distinct()
 
@@ -77,13 +78,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     direction are fine; a node that only links to itself is a component alone.
     """
     nodes = links.select(F.col("a").alias("node")).union(links.select("b")).where(F.col("node").isNotNull()).distinct()
-    stars = (
+    stars = stored(
         links.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
-        .distinct().checkpoint()
+        .distinct()
     )
     while not _settled(stars):
-        stars = _star_round(stars).checkpoint()
+        stars = stored(_star_round(stars))
     return (
         nodes.join(stars.withColumnRenamed("hi", "node"), "node", "left")
         .select("node", F.coalesce("lo", "node").alias("component"))
@@ -105,10 +106,11 @@ def person_links(customers: DataFrame) -> DataFrame:
 
 def group_labels(edges: DataFrame) -> DataFrame:
     """(cliente_id, grupo) for every id of the (cliente_id, key) edges; grupo is the group's smallest id."""
-    edges = edges.checkpoint()
-    # Stored, so that the join can split a key that very many ids share.
-    first = edges.groupBy("key").agg(F.min("cliente_id").alias("b")).checkpoint()
-    labels = connected_components(edges.join(first, "key").select(F.col("cliente_id").alias("a"), "b"))
+    # Both sides are files, so that Spark knows their size and broadcasts no large set of keys,
+    # and so that the join can split a key that very many ids share.
+    edges = stored(edges)
+    first = stored(edges.groupBy("key").agg(F.min("cliente_id").alias("b")))
+    labels = connected_components(stored(edges.join(first, "key").select(F.col("cliente_id").alias("a"), "b")))
     return labels.select(F.col("node").alias("cliente_id"), F.col("component").alias("grupo"))
 
 

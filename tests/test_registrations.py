@@ -9,6 +9,7 @@ import pytest
 
 from mercato.operators import clusters
 from mercato.plans import loading, quality
+from mercato.sinks.tables import stored
 from tests.oracle import assert_same
 
 
@@ -84,3 +85,21 @@ def test_product_history(spark, request, which):
     assert_same(history, loading.PRODUCT_HISTORY_SQL, folder)
     current = history.where("lote_fin is null").select(*loading.PRODUCT_COLUMNS)
     assert_same(current, loading.PRODUCT_BATCH_UPSERT_SQL, folder)
+
+
+def estimated_size(df):
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def test_estimated_size_stays_small_through_the_rounds_of_a_long_chain(spark):
+    chain = spark.range(1, 100).selectExpr("id AS a", "id + 1 AS b")
+    found = clusters.connected_components(chain)
+    assert {r.component for r in found.collect()} == {1}
+    assert estimated_size(found).bit_length() < 100
+
+
+def test_stored_texts_are_known_to_be_large(spark, scratch_dir):
+    # Made-up addresses that take next to no room in a compressed file.
+    spark.range(2000).selectExpr("id", "repeat('Calle 1 ', 100) AS direccion").write.parquet(f"{scratch_dir}/people")
+    people = spark.read.parquet(f"{scratch_dir}/people").distinct()
+    assert estimated_size(stored(people)) > 2000 * 800
