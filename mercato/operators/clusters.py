@@ -141,11 +141,11 @@ def merge_registrations(customers: DataFrame, registered: DataFrame) -> tuple[Da
     held = customers.select("cliente_id", F.lit(True).alias("stored"), F.lit(False).alias("registered"))
     ids = held.union(registered.select("cliente_id", F.lit(False), F.lit(True))).groupBy("cliente_id").agg(
         F.bool_or("stored").alias("stored"), F.bool_or("registered").alias("registered"))
-    grouped = (
+    grouped = stored(
         ids.join(group_labels(person_links(both)), "cliente_id", "left")
-        .withColumn("grupo", F.coalesce("grupo", "cliente_id")).checkpoint()
+        .withColumn("grupo", F.coalesce("grupo", "cliente_id"))
     )
-    homes = grouped.where("stored").groupBy("grupo").agg(F.min("cliente_id").alias("home")).checkpoint()
+    homes = stored(grouped.where("stored").groupBy("grupo").agg(F.min("cliente_id").alias("home")))
     mapping = (
         grouped.where("registered").join(homes, "grupo", "left")
         .select("cliente_id",
