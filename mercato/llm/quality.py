@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.llm.text import slices, word_hashes
-from mercato.llm.work import fit_logistic, small_batches, staged
+from mercato.llm.work import fit_logistic, small_batches, staged, unlabelled
 from mercato.sources.tables import read_table
 
 TRIPLES = 256  # hashed letter triples
@@ -149,7 +149,8 @@ def quality_scorer(documents: DataFrame, labels: DataFrame, labelled_rows: int =
     y = np.array([r.quality for r in rows])
     if len(y) < 8 or len(set(y[np.arange(len(y)) % 4 == 0])) < 2 or len(set(y[np.arange(len(y)) % 4 > 0])) < 2:
         return lambda text, source, lang: F.lit(1.0)
-    others = documents.join(known.select("doc_id"), "doc_id", "left_anti").select(F.xxhash64("text", "source", "lang").alias("key"), "text", "source", "lang")
+    others = unlabelled(documents.select("doc_id", "text", "source", "lang"), known).select(
+        F.xxhash64("text", "source", "lang").alias("key"), "text", "source", "lang")
     weights = co_train(np.array([np.frombuffer(r.x, np.float32) for r in rows], np.float64), y, others)
 
     @F.pandas_udf(T.DoubleType())

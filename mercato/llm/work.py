@@ -55,6 +55,18 @@ def labelled(documents: DataFrame, labels: DataFrame, column: str, broadcast_row
     return documents.select("doc_id", "text").join(known, "doc_id")
 
 
+def unlabelled(documents: DataFrame, known: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
+    """The rows of ``documents`` whose doc_id is not in ``known``, ready to be read several times.
+
+    Up to ``broadcast_rows`` known ids are sent to every executor, so that no text
+    is shuffled; with more, the texts are shuffled once and the result is stored.
+    """
+    ids = known.select("doc_id")
+    if ids.count() <= broadcast_rows:
+        return documents.join(F.broadcast(ids), "doc_id", "left_anti")
+    return staged(documents.join(ids, "doc_id", "left_anti"), "unlabelled")
+
+
 def fold(doc_id: str = "doc_id", folds: int = 5) -> Column:
     """A document's fold, from the CRC-32 of its id as text."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % F.lit(folds)

@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from mercato.llm import quality
-from mercato.llm.work import fold
+from mercato.llm.work import fold, unlabelled
 
 
 def test_labels_that_were_held_out(spark, sf001):
@@ -35,3 +35,31 @@ def test_too_few_labels_and_empty_tables(spark):
     for rows in (documents, documents.limit(0)):
         score = quality.quality_scorer(rows, labels)
         assert rows.where(score(F.col("text"), F.col("source"), F.col("lang")) < 1).count() == 0
+
+
+def test_texts_are_not_shuffled_to_leave_out_labelled_ones(spark, monkeypatch):
+    documents = spark.createDataFrame([(k, f"text {k}", "web", "es") for k in range(60)], "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(k, k // 2 % 2) for k in range(40)], "doc_id long, quality int")
+    seen = []
+
+    def keep(x, y, others):
+        plan = others._jdf.queryExecution().executedPlan().toString()
+        seen.append((plan, sorted(r.text for r in others.collect())))
+        return np.zeros(quality.CONTENT + quality.PAGE + 1)
+
+    monkeypatch.setattr(quality, "co_train", keep)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        quality.quality_scorer(documents, labels)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    (plan, texts), = seen
+    assert "SortMergeJoin" not in plan and texts == sorted(f"text {k}" for k in range(40, 60))
+
+
+def test_many_labels_leave_out_the_same_documents(spark):
+    documents = spark.createDataFrame([(k, f"text {k}") for k in [*range(9), None]], "doc_id long, text string")
+    known = spark.createDataFrame([(1,), (1,), (5,), (None,)], "doc_id long")
+    few, many = (sorted(r.text for r in unlabelled(documents, known, n).collect()) for n in (10, 1))
+    assert few == many == sorted(f"text {k}" for k in [0, 2, 3, 4, 6, 7, 8, None])
