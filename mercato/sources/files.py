@@ -31,6 +31,7 @@ INSPECT_SCHEMA = T.StructType([
 ])
 
 LOCK_PREFIX = "~$"
+BROADCAST_FILES = 1_000_000
 
 
 def file_name(ruta: str = "ruta") -> Column:
@@ -47,18 +48,16 @@ def from_binary_files(df: DataFrame) -> DataFrame:
 
 
 def spread_files(files: DataFrame) -> DataFrame:
-    """Give decoding at least one task per core.
+    """Give decoding at least one task per core, each with about as many files.
 
-    Decoding is CPU-bound (XML parsing, hashing), so a file table stored in
-    fewer partitions than cores — one small Parquet row group, say — would
-    leave cores idle; it is then redistributed round-robin.  Call it on the
-    table as read (a scan), where counting partitions only plans the scan;
-    tables already split into enough partitions are returned unchanged.
+    Decoding is CPU-bound (XML parsing, hashing), so the files are dealt out
+    round-robin.  The partitions of a scan don't do: Parquet rows are read by
+    the one task whose split holds the middle of their row group, so a table of
+    a few large row groups has many partitions, most of them empty.  Call it on
+    the table as read, where counting partitions only plans the scan.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores)
-    return files
+    return files.repartition(max(cores, files.rdd.getNumPartitions()))
 
 
 def inspect(files: DataFrame) -> DataFrame:
@@ -121,10 +120,12 @@ def triage_meta(meta: DataFrame) -> DataFrame:
 def current_files(files: DataFrame, triaged: DataFrame, clase: str) -> DataFrame:
     """Content rows of the current files of one class.
 
-    A semi-join against one id per file: adaptive execution broadcasts the
-    id list when its runtime size allows, so the content is not shuffled.
+    A semi-join against one id per file.  Up to ``BROADCAST_FILES`` ids are sent
+    to every task, so the content is not shuffled and stays spread as it was.
     """
     ids = triaged.where(F.col("vigente") & (F.col("clase") == clase)).select("archivo_id")
+    if ids.count() <= BROADCAST_FILES:
+        ids = F.broadcast(ids)
     return files.join(ids, "archivo_id", "left_semi")
 
 

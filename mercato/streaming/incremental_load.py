@@ -42,10 +42,9 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     meta = files.select("archivo_id", "ruta", "modificado").join(FS.inspect(files), "archivo_id")
     meta = meta.withColumn("clase", FS.classify(FS.file_name(), F.col("error"))).checkpoint()
     _write(meta, state_dir, REGISTER, batch_id)
-    kinds = meta.select("archivo_id", "clase")
-    books = files.join(kinds.where(F.col("clase") == "xlsx"), "archivo_id", "left_semi")
-    csvs = files.join(kinds.where(F.col("clase") == "csv"), "archivo_id", "left_semi")
-    rows = sale_rows(books, csvs).checkpoint()
+    # By name alone, since workbooks that don't open give no rows; a join would gather the files in few tasks.
+    named = files.where(F.col("archivo_id").isNotNull()).withColumn("clase", FS.classify(FS.file_name(), F.lit(None).cast("string")))
+    rows = sale_rows(named.where(F.col("clase") == "xlsx"), named.where(F.col("clase") == "csv")).checkpoint()
     _write(rows.where("ok").drop("ok"), state_dir, ROWS, batch_id)
     _write(rows.where(~F.col("ok")).drop("ok"), state_dir, QUARANTINE, batch_id)
 
