@@ -376,7 +376,8 @@ def sales_upsert_from_files(spark: SparkSession, tables_dir: str, table: str = "
 
     stored = read_table(spark, tables_dir, "ventas").select(*VENTAS.columns)
     rows = incoming if incoming is not None else file_sales(spark, tables_dir, with_position=True)
-    rows = rows.withColumn("fecha", F.col("fecha").cast("timestamp_ntz"))
+    # Stored, because the steps below read the rows several times, and decoding files is slow.
+    rows = rows.withColumn("fecha", F.col("fecha").cast("timestamp_ntz")).checkpoint()
     top = F.greatest(
         F.coalesce(stored.select(F.max("venta_id")).scalar(), F.lit(0).cast("bigint")),
         F.coalesce(rows.select(F.max("venta_id")).scalar(), F.lit(0).cast("bigint")))

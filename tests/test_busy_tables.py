@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from mercato.plans import files as FJ
 from mercato.sources.files import current_files, spread_files
 
 
@@ -43,3 +44,20 @@ def test_contents_of_current_files_stay_spread(spark):
 
     n, plan = _with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}, run)
     assert n == 30 and "SortMergeJoin" not in plan
+
+
+def test_incoming_sales_are_decoded_once(spark, sf0001):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def decoded(venta_id):
+        seen.add(1)
+        return venta_id if venta_id % 2 == 0 else None
+
+    rows = spark.range(50).select(
+        F.lit("a/b.csv").alias("ruta"), F.col("id").cast("int").alias("fila"), decoded(F.col("id") + 10**9).alias("venta_id"),
+        F.lit(1).cast("long").alias("cliente_id"), F.lit(1).cast("long").alias("producto_id"), F.lit("2024-05-01").cast("date").alias("fecha"),
+        F.lit(1).alias("cantidad"), F.lit(5).cast("decimal(12,2)").alias("monto_total"))
+    merged = FJ.sales_upsert_from_files(spark, sf0001, table="ventas_una_lectura", incoming=rows)
+    assert merged.where(F.col("venta_id") >= 10**9).count() == 50
+    assert seen.value == 50
