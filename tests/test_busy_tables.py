@@ -6,7 +6,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from mercato.operators.ordering import with_positions
 from mercato.plans import files as FJ
+from mercato.session import checkpoint_dir
+from mercato.sinks import xlsx_report as XR
 from mercato.sources.files import current_files, spread_files
 
 
@@ -61,3 +64,20 @@ def test_incoming_sales_are_decoded_once(spark, sf0001):
     merged = FJ.sales_upsert_from_files(spark, sf0001, table="ventas_una_lectura", incoming=rows)
     assert merged.where(F.col("venta_id") >= 10**9).count() == 50
     assert seen.value == 50
+
+
+def test_positions_are_stored_in_little_space(spark):
+    def stored() -> int:
+        root = checkpoint_dir(spark).removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(root) for f in names)
+
+    rows = spark.range(50_000).select(F.col("id").alias("n"), *[(F.abs(F.xxhash64("id", F.lit(k))) % 10).alias(f"c{k}") for k in range(16)])
+    before = stored()
+    assert with_positions(rows, [F.col("n").desc()]).agg(F.sum(F.col("pos") + F.col("n"))).first()[0] == 50_000 * 50_000
+    assert stored() - before < 50_000 * 35
+
+
+def test_report_rows_become_xml_after_they_were_moved(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, "x", "y", 2)], "id int, cliente string, producto string, monto_total int").withColumn("fecha", F.lit("2024-05-01").cast("date"))
+    plan = XR.write_reports(rows, [F.col("fecha")], XR.COMPACT, scratch_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert -1 < plan.index("<row r=") < plan.index("RepartitionByExpression")
