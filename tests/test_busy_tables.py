@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from mercato.operators.ordering import with_positions
-from mercato.plans import files as FJ
+from mercato.plans import files as FJ, reports
 from mercato.session import checkpoint_dir
 from mercato.sinks import xlsx_report as XR
 from mercato.sources.files import current_files, spread_files
@@ -81,3 +82,19 @@ def test_report_rows_become_xml_after_they_were_moved(spark, scratch_dir):
     rows = spark.createDataFrame([(1, "x", "y", 2)], "id int, cliente string, producto string, monto_total int").withColumn("fecha", F.lit("2024-05-01").cast("date"))
     plan = XR.write_reports(rows, [F.col("fecha")], XR.COMPACT, scratch_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert -1 < plan.index("<row r=") < plan.index("RepartitionByExpression")
+
+
+def test_monthly_reports_do_not_gather_a_month(spark, sf0001, scratch_dir, monkeypatch):
+    plans = []
+
+    class Seen(Exception):
+        pass
+
+    def keep(rows, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        raise Seen
+
+    monkeypatch.setattr(XR, "write_reports", keep)
+    with pytest.raises(Seen):
+        _with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}, lambda: reports.monthly_sales_reports(spark, sf0001, folder=scratch_dir))
+    assert "hashpartitioning(producto_id" in plans[0] and "hashpartitioning(mes" not in plans[0]
