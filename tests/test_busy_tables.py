@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.operators.ordering import with_positions
-from mercato.plans import files as FJ, reports
+from mercato.plans import analytics, files as FJ, reports
 from mercato.session import checkpoint_dir
 from mercato.sinks import xlsx_report as XR
 from mercato.sources.files import current_files, spread_files
@@ -67,15 +67,16 @@ def test_incoming_sales_are_decoded_once(spark, sf0001):
     assert seen.value == 50
 
 
-def test_positions_are_stored_in_little_space(spark):
-    def stored() -> int:
-        root = checkpoint_dir(spark).removeprefix("file:")
-        return sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(root) for f in names)
+def _stored(spark) -> int:
+    root = checkpoint_dir(spark).removeprefix("file:")
+    return sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(root) for f in names)
+
 
+def test_positions_are_stored_in_little_space(spark):
     rows = spark.range(50_000).select(F.col("id").alias("n"), *[(F.abs(F.xxhash64("id", F.lit(k))) % 10).alias(f"c{k}") for k in range(16)])
-    before = stored()
+    before = _stored(spark)
     assert with_positions(rows, [F.col("n").desc()]).agg(F.sum(F.col("pos") + F.col("n"))).first()[0] == 50_000 * 50_000
-    assert stored() - before < 50_000 * 35
+    assert _stored(spark) - before < 50_000 * 35
 
 
 def test_report_rows_become_xml_after_they_were_moved(spark, scratch_dir):
@@ -98,3 +99,15 @@ def test_monthly_reports_do_not_gather_a_month(spark, sf0001, scratch_dir, monke
     with pytest.raises(Seen):
         _with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}, lambda: reports.monthly_sales_reports(spark, sf0001, folder=scratch_dir))
     assert "hashpartitioning(producto_id" in plans[0] and "hashpartitioning(mes" not in plans[0]
+
+
+def _sorts_for_customers(spark, frame) -> bool:
+    """Whether a join sorts sales by customer, so that a busy customer's sales meet in one task's memory."""
+    plan = _with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}, lambda: frame()._jdf.queryExecution().executedPlan().toString())
+    assert "hashpartitioning(cliente_id" in plan or "hashpartitioning(coalesce(cliente_id" in plan
+    return "Sort [cliente_id" in plan or "Sort [coalesce(cliente_id" in plan
+
+
+@pytest.mark.parametrize("job", [analytics.auto_period_filter])
+def test_sales_of_a_busy_customer_are_not_sorted_to_join(spark, sf0001, job):
+    assert not _sorts_for_customers(spark, lambda: job(spark, sf0001))
