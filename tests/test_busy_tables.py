@@ -108,6 +108,6 @@ def _sorts_for_customers(spark, frame) -> bool:
     return "Sort [cliente_id" in plan or "Sort [coalesce(cliente_id" in plan
 
 
-@pytest.mark.parametrize("job", [analytics.auto_period_filter, analytics.orphan_sales_impact])
+@pytest.mark.parametrize("job", [analytics.auto_period_filter, analytics.orphan_sales_impact, analytics.sales_report_detailed])
 def test_sales_of_a_busy_customer_are_not_sorted_to_join(spark, sf0001, job):
     assert not _sorts_for_customers(spark, lambda: job(spark, sf0001))
