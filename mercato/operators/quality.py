@@ -123,19 +123,21 @@ SALE_REASONS = ("id_nulo", "id_repetido", "fecha_nula", "cantidad_nula", "monto_
 
 def tag_invalid_sales(ventas: DataFrame, clientes: DataFrame, productos: DataFrame) -> DataFrame:
     """Every sale with ``motivos``: all declared rules it breaks, in a fixed order."""
-    # Stored, the key tables are plain join sides, and Spark can split busy keys.
-    rep = repeated_key_flag(ventas, "venta_id").checkpoint()
-    cust = distinct_keys(clientes, "cliente_id", "_c").withColumn("_c_ok", F.lit(True)).checkpoint()
+    # Stored, the key tables are plain join sides, and Spark can split busy keys.  Joined by
+    # hash, a task holds these keys in memory, not the sales of a busy customer.
+    rep = repeated_key_flag(ventas, "venta_id").checkpoint().hint("shuffle_hash")
+    cust = distinct_keys(clientes, "cliente_id", "_c").withColumn("_c_ok", F.lit(True)).checkpoint().hint("shuffle_hash")
     prod = distinct_keys(productos, "producto_id", "_p").withColumn("_p_ok", F.lit(True)).checkpoint()
 
     def spread(column: str) -> Column:
         # Rows without a key would all meet in one task; their flags are not used.
         return F.coalesce(column, F.xxhash64(*CONTRACTS["ventas"].columns))
 
+    # The sale id comes last: it leaves the rows evenly spread for whoever sorts or writes them.
     joined = (
-        ventas.join(rep, spread("venta_id") == F.col("_rk"), "left")
-        .join(cust, spread("cliente_id") == F.col("_c"), "left")
+        ventas.join(cust, spread("cliente_id") == F.col("_c"), "left")
         .join(prod, spread("producto_id") == F.col("_p"), "left")
+        .join(rep, spread("venta_id") == F.col("_rk"), "left")
     )
     reasons: list[tuple[str, Column]] = [
         ("id_nulo", F.col("venta_id").isNull()),

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.operators.ordering import with_positions
+from mercato.operators.quality import tag_invalid_sales
 from mercato.plans import analytics, files as FJ, reports
 from mercato.session import checkpoint_dir
 from mercato.sinks import xlsx_report as XR
 from mercato.sources.files import current_files, spread_files
+from mercato.sources.tables import sales_tables
 
 
 def _with_settings(spark, settings, run):
@@ -111,3 +113,13 @@ def _sorts_for_customers(spark, frame) -> bool:
 @pytest.mark.parametrize("job", [analytics.auto_period_filter, analytics.orphan_sales_impact, analytics.sales_report_detailed])
 def test_sales_of_a_busy_customer_are_not_sorted_to_join(spark, sf0001, job):
     assert not _sorts_for_customers(spark, lambda: job(spark, sf0001))
+
+
+def test_checked_sales_are_spread_by_their_own_id(spark, sf0001):
+    def tagged():
+        return tag_invalid_sales(*sales_tables(spark, sf0001))
+
+    assert not _sorts_for_customers(spark, tagged)
+    plan = _with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}, lambda: tagged()._jdf.queryExecution().executedPlan().toString())
+    # The plan is printed from its last step to its first.
+    assert plan.index("hashpartitioning(coalesce(venta_id") < plan.index("hashpartitioning(coalesce(cliente_id")
