@@ -123,3 +123,8 @@ def test_checked_sales_are_spread_by_their_own_id(spark, sf0001):
     plan = _with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}, lambda: tagged()._jdf.queryExecution().executedPlan().toString())
     # The plan is printed from its last step to its first.
     assert plan.index("hashpartitioning(coalesce(venta_id") < plan.index("hashpartitioning(coalesce(cliente_id")
+
+
+def test_sales_of_a_busy_customer_are_not_sorted_for_positions(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(analytics, "with_positions", lambda rows, order: rows.withColumn("pos", F.lit(1)))
+    assert not _sorts_for_customers(spark, lambda: analytics.sort_sales_by_date(spark, sf0001))
