@@ -128,3 +128,10 @@ def test_checked_sales_are_spread_by_their_own_id(spark, sf0001):
 def test_sales_of_a_busy_customer_are_not_sorted_for_positions(spark, sf0001, monkeypatch):
     monkeypatch.setattr(analytics, "with_positions", lambda rows, order: rows.withColumn("pos", F.lit(1)))
     assert not _sorts_for_customers(spark, lambda: analytics.sort_sales_by_date(spark, sf0001))
+
+
+def test_sales_of_a_busy_customer_are_not_sorted_for_csv_files(spark, sf0001, scratch_dir, monkeypatch):
+    written, rows_of = [], analytics.sales_report_detailed_rows
+    monkeypatch.setattr(analytics, "sales_report_detailed_rows", lambda *given: written.append(rows_of(*given)) or written[-1])
+    reports.csv_report_sink(spark, sf0001, scratch_dir)
+    assert not _sorts_for_customers(spark, lambda: written[0])
