@@ -62,10 +62,8 @@ def current_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def typed_sheet(rows: DataFrame, table: str, check_lengths: bool = True) -> DataFrame:
     """Decoded sheet rows typed to a table contract: archivo_id, fila, columns, malos, largos."""
     contract = CONTRACTS[table]
-    values, malos, largos = C.convert(contract.schema,
-                                      contract.max_length if check_lengths else None)
-    return rows.where(F.col("hoja") == table).select(
-        "archivo_id", "fila", *values, malos.alias("malos"), largos.alias("largos"))
+    typed = C.typed_rows(rows.where(F.col("hoja") == table), contract.schema, contract.max_length if check_lengths else None)
+    return typed.select("archivo_id", "fila", *contract.columns, "malos", "largos")
 
 
 def xlsx_sheet_scan(spark: SparkSession, tables_dir: str, sheet: str = "ventas") -> DataFrame:

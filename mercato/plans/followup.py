@@ -148,9 +148,9 @@ def recover_rejected_sales(spark: SparkSession, tables_dir: str, table: str = "v
     """
     archivos = files.spread_files(read_table(spark, tables_dir, "archivos"))
     triaged = files.triage(archivos)
-    typed, _, _ = cells.convert(VENTAS.schema)
-    sheets = xlsx.sheet_rows(files.current_files(archivos, triaged, "xlsx"), ["ventas"]).select(
-        "archivo_id", "fila", *typed, "celdas", F.lit(True).alias("bien_formada"))
+    decoded = xlsx.sheet_rows(files.current_files(archivos, triaged, "xlsx"), ["ventas"])
+    sheets = cells.typed_rows(decoded, VENTAS.schema).select(
+        "archivo_id", "fila", *VENTAS.columns, "celdas", F.lit(True).alias("bien_formada"))
     lines = csv_files.typed_sales(csv_files.tokenize(files.current_files(archivos, triaged, "csv")), "celdas", "bien_formada")
     rows = repaired_sales(sheets.unionByName(lines.withColumnRenamed("linea", "fila").drop("valido"))).checkpoint()
 

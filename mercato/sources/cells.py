@@ -9,7 +9,10 @@ functions over the small cell array), inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,54 +55,53 @@ def to_timestamp(c: Column, date1904: Column) -> tuple[Column, Column]:
     return value, c.isNull() | value.isNotNull()
 
 
-def to_text(c: Column, max_length: int | None = None) -> tuple[Column, Column, Column]:
-    """Text of the cell (numbers keep their stored text); ok; and whether it is too long."""
+def to_text(c: Column) -> tuple[Column, Column]:
+    """Text of the cell; numbers keep their stored text."""
     kind = c["tipo"]
     value = (
         F.when(kind.isin("s", "n", "d"), c["valor"])
         .when(kind == "b", F.when(c["valor"] == "1", "TRUE").otherwise("FALSE"))
     )
-    ok = c.isNull() | value.isNotNull()
-    too_long = F.lit(False) if max_length is None else F.coalesce(
-        F.char_length(value) > max_length, F.lit(False))
-    return value, ok, too_long
+    return value, c.isNull() | value.isNotNull()
 
 
-def convert(schema: T.StructType, max_length: dict[str, int] | None = None,
-            cells: str = "celdas", date1904: str = "fecha1904") -> tuple[list[Column], Column, Column]:
-    """Typed columns for ``schema`` plus ``malos`` and ``largos``.
+def typed_rows(rows: DataFrame, schema: T.StructType, max_length: dict[str, int] | None = None) -> DataFrame:
+    """Decoded rows with a typed column for each field of ``schema`` plus ``malos`` and ``largos``.
 
     ``malos`` lists the columns whose cell did not convert, in the sheet's
     own column order; ``largos`` those whose text is over its declared length.
+
+    Cells, values and lists are made one after the other: in one step, Spark would
+    look a row's cells up again for each of the many places that use them.
     """
     max_length = max_length or {}
-    values, bad, long_ = [], {}, {}
+    picked = rows.withColumns({f"_celda_{f.name}": cell(f.name) for f in schema.fields})
+    values = {}
     for f in schema.fields:
-        c = cell(f.name, cells)
+        c = F.col(f"_celda_{f.name}")
         dt = f.dataType
         if isinstance(dt, (T.LongType, T.IntegerType)):
-            v, ok = to_integral(c, dt.simpleString())
+            v = to_integral(c, dt.simpleString())[0]
         elif isinstance(dt, T.DecimalType):
-            v, ok = to_money(c, dt.simpleString())
+            v = to_money(c, dt.simpleString())[0]
         elif isinstance(dt, (T.TimestampNTZType, T.TimestampType, T.DateType)):
-            v, ok = to_timestamp(c, F.col(date1904))
+            v = to_timestamp(c, F.col("fecha1904"))[0]
             if isinstance(dt, T.DateType):
                 v = v.cast("date")
         else:
-            v, ok, tl = to_text(c, max_length.get(f.name))
-            long_[f.name] = tl
-        values.append(v.alias(f.name))
-        bad[f.name] = ~ok
-    malos = _names_in_sheet_order(bad, cells)
-    largos = _names_in_sheet_order(long_, cells)
-    return values, malos, largos
+            v = to_text(c)[0]
+        values[f.name] = v
+    bad = {n: F.col(f"_celda_{n}").isNotNull() & F.col(n).isNull() for n in values}
+    long_ = {n: F.coalesce(F.char_length(n) > max_length[n], F.lit(False)) for n in values if n in max_length}
+    return picked.withColumns(values).withColumns(
+        {"malos": _names_in_sheet_order(bad), "largos": _names_in_sheet_order(long_)}).drop(*[f"_celda_{n}" for n in values])
 
 
-def _names_in_sheet_order(flags: dict[str, Column], cells: str) -> Column:
+def _names_in_sheet_order(flags: dict[str, Column]) -> Column:
+    none = F.array().cast("array<string>")
     if not flags:
-        return F.array().cast("array<string>")
-    hit = F.array(*[F.when(flag, F.lit(name)) for name, flag in flags.items()])
-    hit = F.filter(hit, lambda x: x.isNotNull())
+        return none
+    hit = F.array_compact(F.array(*[F.when(flag, F.lit(name)) for name, flag in flags.items()]))
     # Keep the sheet's column order: walk the row's cells and keep those named.
-    ordered = F.transform(F.col(cells), lambda c: c["columna"])
-    return F.array_distinct(F.filter(ordered, lambda n: F.array_contains(hit, n)))
+    ordered = F.transform(F.col("celdas"), lambda c: c["columna"])
+    return F.when(reduce(or_, flags.values()), F.array_intersect(ordered, hit)).otherwise(none)

@@ -17,9 +17,8 @@ from mercato.sources import csv_files, xlsx
 
 def sale_rows(workbooks: DataFrame, csvs: DataFrame) -> DataFrame:
     """(archivo_id, fila, venta_id … monto_total, ok) from workbook and CSV files."""
-    values, malos, _ = C.convert(VENTAS.schema)
-    sheets = xlsx.sheet_rows(workbooks, ["ventas"]).select(
-        "archivo_id", "fila", *values, (F.size(malos) == 0).alias("ok"))
+    sheets = C.typed_rows(xlsx.sheet_rows(workbooks, ["ventas"]), VENTAS.schema).select(
+        "archivo_id", "fila", *VENTAS.columns, (F.size("malos") == 0).alias("ok"))
     lines = csv_files.typed_sales(csv_files.tokenize(csvs)).select(
         "archivo_id", F.col("linea").alias("fila"), *VENTAS.columns, F.col("valido").alias("ok"))
     return sheets.unionByName(lines)

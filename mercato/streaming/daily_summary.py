@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mercato.operators import metrics
-from mercato.operators.period import in_range, sale_date
+from mercato.operators import joins
+from mercato.operators.period import in_range
 from mercato.schema import VENTAS
 from mercato.streaming import incremental_load
 from mercato.streaming.state import has_committed, read_committed, write_attempt
@@ -31,9 +31,10 @@ COLUMNS = ("fecha", "tipo", "nombre", "registros", "monto")
 
 def summarise(ventas: DataFrame, clientes: DataFrame, productos: DataFrame) -> DataFrame:
     """(fecha, tipo, nombre, registros, monto) of joined sales: per day in all, per product name and per customer name."""
-    joined = metrics.joined_pair_sums(metrics.pair_sums(ventas, {"fecha": sale_date()}), clientes, productos)
+    # Hardly a customer buys a product twice a day, so summing up before the joins would only move all sales once more.
+    joined = joins.star_join(ventas.where(F.col("fecha").isNotNull()), clientes, productos)
     sums = joined.groupingSets([["fecha"], ["fecha", "producto"], ["fecha", "cliente"]], "fecha", "producto", "cliente").agg(
-        F.sum("filas").alias("registros"), F.sum("monto").alias("monto"), F.grouping("producto").alias("gp"), F.grouping("cliente").alias("gc"))
+        F.count(F.lit(1)).alias("registros"), F.sum("monto_total").alias("monto"), F.grouping("producto").alias("gp"), F.grouping("cliente").alias("gc"))
     tipo = F.when(F.col("gp") + F.col("gc") == 2, "total").when(F.col("gp") == 0, "producto").otherwise("cliente")
     name = F.when(tipo == "total", "").otherwise(F.coalesce("producto", "cliente"))
     return sums.select("fecha", tipo.alias("tipo"), name.alias("nombre"), "registros", _money("monto")).where(F.col("nombre").isNotNull())

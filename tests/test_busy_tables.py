@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from mercato.operators.ordering import with_positions
 from mercato.operators.quality import tag_invalid_sales
 from mercato.plans import analytics, files as FJ, reports
+from mercato.schema import VENTAS
 from mercato.session import checkpoint_dir
 from mercato.sinks import xlsx_report as XR
+from mercato.sources import cells, xlsx
 from mercato.sources.files import current_files, spread_files
 from mercato.sources.tables import sales_tables
+from mercato.streaming.daily_summary import summarise
 
 
 def _with_settings(spark, settings, run):
@@ -135,3 +138,14 @@ def test_sales_of_a_busy_customer_are_not_sorted_for_csv_files(spark, sf0001, sc
     monkeypatch.setattr(analytics, "sales_report_detailed_rows", lambda *given: written.append(rows_of(*given)) or written[-1])
     reports.csv_report_sink(spark, sf0001, scratch_dir)
     assert not _sorts_for_customers(spark, lambda: written[0])
+
+
+def test_each_cell_of_a_sheet_row_is_looked_up_once(spark):
+    rows = spark.createDataFrame([], xlsx.ROWS_SCHEMA)
+    plan = cells.typed_rows(rows, VENTAS.schema)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("filter(celdas") == len(VENTAS.columns)
+
+
+def test_sales_are_summed_up_by_day_in_one_step(spark, sf0001):
+    plan = summarise(*sales_tables(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1
