@@ -149,3 +149,10 @@ def test_each_cell_of_a_sheet_row_is_looked_up_once(spark):
 def test_sales_are_summed_up_by_day_in_one_step(spark, sf0001):
     plan = summarise(*sales_tables(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate [") == 1
+
+
+def test_report_name_is_not_moved_with_every_row(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, "x", "y", 2)], "id int, cliente string, producto string, monto_total int").withColumn("fecha", F.lit("2024-05-01").cast("date"))
+    plan = XR.write_reports(rows, [F.col("fecha")], XR.COMPACT, scratch_dir, base_name=F.lit("informe"))._jdf.queryExecution().optimizedPlan().toString()
+    written, moved = plan.split("RepartitionByExpression")
+    assert "informe AS _base" in written and "_base" not in moved
