@@ -156,3 +156,16 @@ def test_report_name_is_not_moved_with_every_row(spark, scratch_dir):
     plan = XR.write_reports(rows, [F.col("fecha")], XR.COMPACT, scratch_dir, base_name=F.lit("informe"))._jdf.queryExecution().optimizedPlan().toString()
     written, moved = plan.split("RepartitionByExpression")
     assert "informe AS _base" in written and "_base" not in moved
+
+
+def test_email_report_sorts_and_stores_only_its_columns(spark, sf0001, scratch_dir, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def keep(rows, order):
+        raise Seen(rows.columns)
+
+    monkeypatch.setattr(XR, "with_positions", keep)
+    with pytest.raises(Seen) as seen:
+        reports.email_sales_report(spark, sf0001, folder=scratch_dir)
+    assert seen.value.args[0] == XR.DETAILED.names
